@@ -33,3 +33,29 @@ def new_run_store(spark: SparkSession, job: str, fmt: str = "parquet") -> TableS
     """A fresh table folder for one run of ``job`` under the shared root."""
     run = uuid.uuid4().hex[:12]
     return TableStore(f"{shared_root(spark)}/tidewatch/{job}-{run}", fmt=fmt)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, once per context.
+
+    Operators that run Python on executors (tree growing, scoring, model calls) pickle
+    functions of this package by reference. A deployment that installs the package on
+    every node needs nothing; otherwise a zip of it is distributed with ``addPyFile``,
+    as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidewatch_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidewatch-pyfiles-"), "tidewatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._tidewatch_shipped = True
