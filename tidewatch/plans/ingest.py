@@ -194,3 +194,17 @@ def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_or_fallback_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return ev.recent_or_fallback(silver_rows(spark, data_dir), as_of)
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in Bronze, Silver, the training feature set and the knowledge chunks."""
+    from tidewatch.operators.reports import layer_counts
+    from tidewatch.plans.knowledge import chunk_rows
+
+    return layer_counts(
+        spark,
+        bronze=bronze_rows(spark, data_dir),
+        silver=silver_rows(spark, data_dir),
+        features=feature_rows(spark, data_dir),
+        chunks=chunk_rows(spark, data_dir),
+    )
