@@ -236,32 +236,43 @@ class _PackedForest:
         return total / self.trees
 
 
-def raw_scores(features: DataFrame, nodes: DataFrame, m: int, trees: int, out: str = "raw_score") -> DataFrame:
-    """Append ``raw = -2^(-mean path / c(m))`` (or -0.5 when ``m = 1``) to each row.
+class ForestScorer:
+    """Routes rows through a forest whose node table was collected and broadcast once;
+    reuse one scorer for many DataFrames (micro-batches, slices) of the same forest.
 
-    The node table is bounded by the forest settings (at most trees x 511 rows), so it
-    is collected once and shipped to executors as a broadcast variable.
+    The node table is bounded by the forest settings (at most trees x 511 rows).
     """
-    spark = features.sparkSession
-    ship_package(spark)
-    packed = spark.sparkContext.broadcast(_PackedForest(nodes.collect(), trees))
-    norm = float(average_path_length(m)) if m > 1 else 0.0
-    schema = T.StructType(features.schema.fields + [T.StructField(out, T.DoubleType())])
-
-    def score(batches):
-        forest = packed.value
-        for pdf in batches:
-            if m <= 1:
-                raw = np.full(len(pdf), -0.5)
-            else:
-                x = np.column_stack(
-                    [pdf["value"].to_numpy(dtype="float64"), pdf["timestamp_unix"].to_numpy(dtype="float64")]
-                )
-                raw = -np.power(2.0, -forest.mean_path(x) / norm)
-            pdf[out] = raw
-            yield pdf
 
-    return features.mapInPandas(score, schema)
+    def __init__(self, spark: SparkSession, nodes: DataFrame, m: int, trees: int):
+        ship_package(spark)
+        self.m = m
+        self.norm = float(average_path_length(m)) if m > 1 else 0.0
+        self.packed = spark.sparkContext.broadcast(_PackedForest(nodes.collect(), trees))
+
+    def raw(self, features: DataFrame, out: str = "raw_score") -> DataFrame:
+        """Append ``raw = -2^(-mean path / c(m))`` (or -0.5 when ``m = 1``)."""
+        packed, m, norm = self.packed, self.m, self.norm
+        schema = T.StructType(features.schema.fields + [T.StructField(out, T.DoubleType())])
+
+        def score(batches):
+            forest = packed.value
+            for pdf in batches:
+                if m <= 1:
+                    raw = np.full(len(pdf), -0.5)
+                else:
+                    x = np.column_stack(
+                        [pdf["value"].to_numpy(dtype="float64"), pdf["timestamp_unix"].to_numpy(dtype="float64")]
+                    )
+                    raw = -np.power(2.0, -forest.mean_path(x) / norm)
+                pdf[out] = raw
+                yield pdf
+
+        return features.mapInPandas(score, schema)
+
+
+def raw_scores(features: DataFrame, nodes: DataFrame, m: int, trees: int, out: str = "raw_score") -> DataFrame:
+    """Append the raw score of each row under the forest of ``nodes``."""
+    return ForestScorer(features.sparkSession, nodes, m, trees).raw(features, out)
 
 
 def fit_forest(features: DataFrame, settings: ForestSettings = ForestSettings(), checkpoint: bool = True) -> Forest:
@@ -280,9 +291,10 @@ def fit_forest(features: DataFrame, settings: ForestSettings = ForestSettings(),
     return Forest(nodes=nodes, sample_size=m, offset=float(offset), training_rows=n, settings=settings)
 
 
-def score(features: DataFrame, forest: Forest) -> DataFrame:
+def score(features: DataFrame, forest: Forest, scorer: ForestScorer | None = None) -> DataFrame:
     """``anomaly_score = raw - offset`` and ``anomaly_flag`` (-1 anomaly, 1 normal)."""
-    raw = raw_scores(features, forest.nodes, forest.sample_size, forest.settings.trees, "_raw")
+    scorer = scorer or ForestScorer(features.sparkSession, forest.nodes, forest.sample_size, forest.settings.trees)
+    raw = scorer.raw(features, "_raw")
     s = F.col("_raw") - F.lit(forest.offset)
     return raw.withColumn("anomaly_score", s).withColumn(
         "anomaly_flag", F.when(s < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")

@@ -260,3 +260,65 @@ def approx_anomaly_offset(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.lit(approx).alias("offset_approx"),
         (F.count_if(F.col("raw_score") < F.lit(approx)) / F.count(F.lit(1))).alias("flagged_share"),
     )
+
+
+def top_forest_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most anomalous events under a forest fitted on all events."""
+    store = new_run_store(spark, "top")
+    features = feature_rows(spark, data_dir)
+    version = train_and_register(spark, features, store)
+    gold = score_to_gold(spark, features, store, version)
+    return scoring.top_anomalies(gold, k)
+
+
+def latest_scored_versions(versions: DataFrame) -> DataFrame:
+    """Per event id, the scored row of its newest version (latest time, then largest
+    value with NaN first and null last, then largest type)."""
+    best = F.max(F.struct("timestamp", "value", "event_type", "timestamp_unix", "anomaly_score", "anomaly_flag"))
+    return versions.groupBy("event_id").agg(best.alias("b")).select(
+        "event_id", "b.event_type", "b.timestamp", "b.value", "b.timestamp_unix", "b.anomaly_score", "b.anomaly_flag"
+    )
+
+
+def stream_score_events(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+    """Score Silver events as they arrive with one registered forest version.
+
+    The forest is fitted on all events and registered; the stream is the sequence of
+    event versions kept by the watermarked Silver stream, landed as files and read
+    back as a file stream (``batches`` files, one per micro-batch). Each micro-batch is
+    scored with the forest loaded once for the run and appended to
+    ``scored_event_versions``; the newest version of each id is taken on read, so the
+    result does not depend on batching or restarts.
+    """
+    from tidewatch.streaming import ingest as st
+    from tidewatch.plans.ingest import parsed_messages
+
+    store = new_run_store(spark, "stream-score")
+    features = feature_rows(spark, data_dir)
+    version = train_and_register(spark, features, store)
+    forest = registry.load_forest(spark, store, MODEL_NAME, version)
+    scorer = fo.ForestScorer(spark, forest.nodes, forest.sample_size, forest.settings.trees)
+
+    arriving = st.hourly_replay_dedup(parsed_messages(spark, data_dir))
+    arriving.repartition(batches).write.mode("overwrite").parquet(store.path("arriving_versions"))
+    stream = (
+        spark.readStream.schema(arriving.schema)
+        .option("maxFilesPerTrigger", "1")
+        .parquet(store.path("arriving_versions"))
+    )
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        feats = ev.event_features(batch)
+        scored = fo.score(feats.select("event_id", "event_type", "timestamp", "value", "timestamp_unix"), forest, scorer)
+        store.append(scored, "scored_event_versions")
+
+    query = (
+        stream.writeStream.foreachBatch(score_batch)
+        .option("checkpointLocation", store.path("_checkpoints/stream_score"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return latest_scored_versions(store.read(spark, "scored_event_versions")).select(*SCORED_COLUMNS)

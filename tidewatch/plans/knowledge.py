@@ -13,6 +13,37 @@ from tidewatch.session import new_run_store
 from tidewatch.sources import inputs
 
 DEFAULT_QUESTION = "suspicious high value clicks that may be fraud"
+# DuckDB statement of read_knowledge_documents over the knowledge_files table.
+KNOWLEDGE_DOCUMENTS_SQL = """
+SELECT regexp_extract(path, '^kb/(incidents|playbooks)/([^/]+)$', 2) AS source_doc,
+       CASE regexp_extract(path, '^kb/(incidents|playbooks)/([^/]+)$', 1)
+            WHEN 'incidents' THEN 'incident' ELSE 'playbook' END AS doc_type,
+       content AS text
+FROM knowledge_files
+WHERE regexp_matches(path, '^kb/(incidents|playbooks)/[^/]+$')
+  AND lower(regexp_extract(path, '[^/]+$')) LIKE '%.md'
+"""
+
+# DuckDB statement of embedding_knn_self_join: exact cosine neighbours over all pairs.
+EMBEDDING_KNN_SQL = """
+WITH v AS (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, len(embedding) AS d
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len(embedding) > 0 AND list_count(embedding) = len(embedding)
+), n AS (
+    SELECT vec_id, e, d, sqrt(list_dot_product(e, e)) AS nrm FROM v
+), pairs AS (
+    SELECT a.vec_id, b.vec_id AS neighbor_id,
+           CASE WHEN a.nrm = 0 OR b.nrm = 0 THEN 0.0
+                ELSE list_dot_product(a.e, b.e) / (a.nrm * b.nrm) END AS cosine
+    FROM n a JOIN n b ON a.d = b.d AND a.vec_id <> b.vec_id
+)
+SELECT vec_id, rank, neighbor_id, cosine
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY cosine DESC, neighbor_id) AS INTEGER) AS rank
+      FROM pairs)
+WHERE rank <= 10
+"""
+
 CHUNK_COLUMNS = ["chunk_id", "source_doc", "doc_type", "chunk_index", "chunk_text", "created_at"]
 
 

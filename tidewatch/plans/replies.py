@@ -31,6 +31,22 @@ JUDGE_COLUMNS = [
     "hallucination_risk", "hallucination_detected", "evaluation_summary", "recommended_improvement", "judge_model",
     "eval_version", "structured_output_valid", "error_message",
 ]
+# DuckDB statement of reply_latency_and_retry_profile over the model_replies table.
+REPLY_LATENCY_PROFILE_SQL = """
+SELECT task, model,
+       count(*) AS requests,
+       count(*) FILTER (WHERE attempt > 1) AS retries,
+       count(*) FILTER (WHERE status_code IS DISTINCT FROM 200) AS failed,
+       count(*) FILTER (WHERE status_code IS NULL) AS no_reply,
+       count(*) FILTER (WHERE status_code = 200) AS ok_replies,
+       avg((epoch_us(responded_at) - epoch_us(requested_at)) / 1000.0)
+           FILTER (WHERE status_code = 200 AND responded_at IS NOT NULL) AS avg_latency_ms,
+       max((epoch_us(responded_at) - epoch_us(requested_at)) / 1000.0)
+           FILTER (WHERE status_code = 200 AND responded_at IS NOT NULL) AS max_latency_ms
+FROM model_replies
+GROUP BY task, model
+"""
+
 _KEEP = ["request_id", "event_id", "model", "prompt_version", "raw_response", "responded_at"]
 
 
