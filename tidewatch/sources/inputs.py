@@ -15,14 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_thin_input(spark.read.parquet(table_path(data_dir, name)))
 
 
 def spread_thin_input(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer splits than the cluster has cores.
 
-    Decoding messages is CPU-bound; a dataset stored as one large row group would
-    otherwise be decoded by a single task. A scan with at least as many splits as
+    Decoding, chunking and validation are CPU-bound; a dataset stored as one large row
+    group would otherwise be processed by a single task. A scan with at least as many splits as
     cores (any large dataset) is left alone, so this never shuffles bulk data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -32,7 +32,7 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
 
 
 def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_thin_input(read_input(spark, data_dir, "event_messages"))
+    return read_input(spark, data_dir, "event_messages")
 
 
 def knowledge_files(spark: SparkSession, data_dir: str) -> DataFrame:
