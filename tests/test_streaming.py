@@ -56,3 +56,15 @@ def test_watermarked_dedup_stream_matches_hourly_replay(spark, scratch):
     streamed = sorted(r.event_id for r in spark.read.parquet(f"{scratch}/out").collect())
     replay = st.hourly_replay_dedup(ev.parse_events(spark.createDataFrame(hour0 + hour1, EVENT_MESSAGES)))
     assert streamed == sorted(r.event_id for r in replay.collect()) == ["a", "b", "d", "e"]
+
+
+def test_hourly_dedup_stream_equals_batch_replay(spark, data_root):
+    from tidewatch.plans import ingest
+
+    path = f"{data_root}/odd"
+    streamed = ingest.dedup_event_stream(spark, path)
+    replay = st.hourly_replay_dedup(ingest.parsed_messages(spark, path))
+    assert streamed.count() == replay.count()
+    assert streamed.exceptAll(replay).count() == 0 and replay.exceptAll(streamed).count() == 0
+    silver = ingest.stream_cleanse_to_silver(spark, path)
+    assert silver.exceptAll(ev.latest_per_event(replay)).count() == 0

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.operators.stats import exact_quantile
-from tidewatch.session import ship_package
+from tidewatch.session import materialize, ship_package
 
 EULER_GAMMA = 0.5772156649
 
@@ -83,52 +83,91 @@ def depth_limit(m: int) -> int:
 
 # -- fitting ----------------------------------------------------------------------------
 def _grow_tree(x: np.ndarray, limit: int, rng: np.random.RandomState) -> list[tuple]:
-    """Nodes of one isolation tree over the rows of ``x`` (n x 2), breadth first."""
-    nodes: list[list] = []
-    queue = [(np.arange(len(x)), 0, 0)]
-    nodes.append([0, 0, None, None, None, None, None])
-    head = 0
-    while head < len(queue):
-        idx, depth, node_id = queue[head]
-        head += 1
-        rows = x[idx]
-        lo, hi = rows.min(axis=0), rows.max(axis=0)
-        varying = np.flatnonzero(lo < hi)
-        if len(idx) <= 1 or len(varying) == 0 or depth >= limit:
-            nodes[node_id][6] = len(idx)
-            continue
-        feat = int(varying[rng.randint(len(varying))])
-        col = rows[:, feat]
-        thr = lo[feat] + rng.uniform() * (hi[feat] - lo[feat])
-        if not (lo[feat] < thr <= hi[feat]):
-            # Draw fell on the minimum or the range is infinite: split just above the minimum.
-            thr = np.min(col[col > lo[feat]])
-        go_left = col < thr
-        left_id, right_id = len(nodes), len(nodes) + 1
-        nodes[node_id][2:6] = [feat, float(thr), left_id, right_id]
-        nodes.append([left_id, depth + 1, None, None, None, None, None])
-        nodes.append([right_id, depth + 1, None, None, None, None, None])
-        queue.append((idx[go_left], depth + 1, left_id))
-        queue.append((idx[~go_left], depth + 1, right_id))
+    """Nodes of one isolation tree over the rows of ``x`` (n x 2), grown one depth at
+    a time: every node of a level is split with a handful of vectorised operations.
+
+    Node tuples are ``(node_id, depth, feature, threshold, left, right, leaf_size)``;
+    ids are assigned breadth first.
+    """
+    n_rows, n_feat = x.shape
+    node_of_row = np.zeros(n_rows, dtype=np.int64)
+    nodes: list[list] = [[0, 0, None, None, None, None, None]]
+    active = np.array([0], dtype=np.int64)
+    for depth in range(limit + 1):
+        if len(active) == 0:
+            break
+        in_level = np.isin(node_of_row, active)
+        rows = np.flatnonzero(in_level)
+        order = np.argsort(node_of_row[rows], kind="stable")
+        rows = rows[order]
+        owners = node_of_row[rows]
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        level_nodes = owners[starts]
+        counts = np.diff(np.r_[starts, len(rows)])
+        lo = np.minimum.reduceat(x[rows], starts, axis=0)
+        hi = np.maximum.reduceat(x[rows], starts, axis=0)
+        varying = lo < hi
+        splits = (counts > 1) & varying.any(axis=1) & (depth < limit)
+        for node, c in zip(level_nodes[~splits], counts[~splits]):
+            nodes[node][6] = int(c)
+        split_nodes = level_nodes[splits]
+        if len(split_nodes) == 0:
+            break
+        vary = varying[splits]
+        pick = rng.randint(0, n_feat, size=len(split_nodes))
+        # Choose uniformly among the features that vary within the node.
+        n_vary = vary.sum(axis=1)
+        first_vary = np.argmax(vary, axis=1)
+        feat = np.where(n_vary == n_feat, pick, first_vary)
+        u = rng.uniform(size=len(split_nodes))
+        lo_f = lo[splits][np.arange(len(split_nodes)), feat]
+        hi_f = hi[splits][np.arange(len(split_nodes)), feat]
+        with np.errstate(invalid="ignore", over="ignore"):
+            thr = lo_f + u * (hi_f - lo_f)
+        bad = ~((lo_f < thr) & (thr <= hi_f))
+        for i in np.flatnonzero(bad):
+            # The draw fell on the minimum or the range is infinite: split just above it.
+            col = x[node_of_row == split_nodes[i], feat[i]]
+            thr[i] = np.min(col[col > lo_f[i]])
+        left_ids = len(nodes) + 2 * np.arange(len(split_nodes))
+        for i, node in enumerate(split_nodes):
+            nodes[node][2:6] = [int(feat[i]), float(thr[i]), int(left_ids[i]), int(left_ids[i] + 1)]
+            nodes.append([int(left_ids[i]), depth + 1, None, None, None, None, None])
+            nodes.append([int(left_ids[i] + 1), depth + 1, None, None, None, None, None])
+        lookup = np.full(len(nodes), -1, dtype=np.int64)
+        lookup[split_nodes] = np.arange(len(split_nodes))
+        moving = np.flatnonzero(np.isin(node_of_row, split_nodes))
+        k = lookup[node_of_row[moving]]
+        go_left = x[moving, feat[k]] < thr[k]
+        node_of_row[moving] = np.where(go_left, left_ids[k], left_ids[k] + 1)
+        active = np.r_[left_ids, left_ids + 1]
     return [tuple(n) for n in nodes]
 
 
-def _tree_builder(seed: int, limit: int, group_cols: list[str]):
+TREES_PER_GROUP = 10
+_NODE_COLUMNS = ["tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child", "leaf_size"]
+
+
+def _tree_builder(seed: int, limit_of, group_cols: list[str]):
+    """A grouped-map function growing every tree of its group (a block of trees).
+
+    ``limit_of(group_row)`` gives the depth limit for the group. Each tree's random
+    stream is seeded by ``(seed, tree_id)``, and its rows are ordered by sample
+    position, so the result does not depend on how rows arrive.
+    """
+
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
-        # Rows arrive in any order; sort by sample position so draws are reproducible.
-        pdf = pdf.sort_values("pos", kind="stable")
-        x = pdf[["f0", "f1"]].to_numpy(dtype="float64")
-        rng = np.random.RandomState((seed * 1_000_003 + tree_id) % (2**32))
-        rows = _grow_tree(x, limit, rng)
-        out = pd.DataFrame(
-            rows, columns=["node_id", "depth", "feature", "threshold", "left_child", "right_child", "leaf_size"]
-        )
-        out = out.astype(
+        limit = limit_of(pdf.iloc[0])
+        rows: list[tuple] = []
+        for tree_id, tree in pdf.groupby("tree_id", sort=True):
+            tree = tree.sort_values("pos", kind="stable")
+            x = tree[["f0", "f1"]].to_numpy(dtype="float64")
+            rng = np.random.RandomState((seed * 1_000_003 + int(tree_id)) % (2**32))
+            rows.extend((int(tree_id), *node) for node in _grow_tree(x, limit, rng))
+        out = pd.DataFrame(rows, columns=_NODE_COLUMNS).astype(
             {"feature": "Int32", "left_child": "Int32", "right_child": "Int32", "leaf_size": "Int32", "threshold": "Float64"}
         )
-        out.insert(0, "tree_id", tree_id)
-        for c in group_cols:
+        for c in reversed(group_cols):
             out.insert(0, c, pdf[c].iloc[0])
         return out
 
@@ -155,7 +194,7 @@ def smallest_hash_rows(keyed: DataFrame, params: DataFrame, group_cols: list[str
 
         w = Window.partitionBy(*group_cols).orderBy("h", *tie_cols)
         ranked = cand.select("*", (F.row_number().over(w) - 1).alias("pos")).where(F.col("pos") < F.col("take"))
-        ranked = ranked.checkpoint(eager=True)
+        ranked = materialize(ranked)
         got = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("got"))
         short = params.join(got, group_cols, "left").where(F.coalesce(F.col("got"), F.lit(0)) < F.col("take")).count()
         if short == 0:
@@ -186,12 +225,14 @@ def tree_samples(features: DataFrame, settings: ForestSettings, n: int) -> tuple
 
 
 def grow_trees(samples: DataFrame, settings: ForestSettings, m: int, group_cols: list[str] = ()) -> DataFrame:
-    """Node rows of every tree, grown in parallel (one group per tree)."""
+    """Node rows of every tree, grown in parallel, ``TREES_PER_GROUP`` trees per group."""
     ship_package(samples.sparkSession)
     group_cols = list(group_cols)
     schema = T.StructType([samples.schema[c] for c in group_cols] + NODE_SCHEMA.fields)
-    return samples.groupBy(*group_cols, "tree_id").applyInPandas(
-        _tree_builder(settings.seed, depth_limit(m), group_cols), schema
+    limit = depth_limit(m)
+    blocks = samples.withColumn("_block", (F.col("tree_id") / TREES_PER_GROUP).cast("int"))
+    return blocks.groupBy(*group_cols, "_block").applyInPandas(
+        _tree_builder(settings.seed, lambda _row: limit, group_cols), schema
     )
 
 
@@ -275,18 +316,21 @@ def raw_scores(features: DataFrame, nodes: DataFrame, m: int, trees: int, out: s
     return ForestScorer(features.sparkSession, nodes, m, trees).raw(features, out)
 
 
-def fit_forest(features: DataFrame, settings: ForestSettings = ForestSettings(), checkpoint: bool = True) -> Forest:
-    """Fit on ``features`` (``value``, ``timestamp_unix``); raises on empty input."""
+def fit_forest(features: DataFrame, settings: ForestSettings = ForestSettings(), materialize_input: bool = True) -> Forest:
+    """Fit on ``features`` (``value``, ``timestamp_unix``); raises on empty input.
+
+    The input is read three times (count, sampling, offset scoring); it is written
+    once unless the caller has already materialised it. The node table and the raw
+    training scores are written once as well.
+    """
+    if materialize_input:
+        features = materialize(features, "forest-input")
     n = features.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     samples, m = tree_samples(features, settings, n)
-    nodes = grow_trees(samples, settings, m)
-    if checkpoint:
-        nodes = nodes.checkpoint(eager=True)
-    raw = raw_scores(features.select("value", "timestamp_unix"), nodes, m, settings.trees)
-    if checkpoint:
-        raw = raw.checkpoint(eager=True)
+    nodes = materialize(grow_trees(samples, settings, m), "forest-nodes")
+    raw = materialize(raw_scores(features.select("value", "timestamp_unix"), nodes, m, settings.trees), "forest-raw")
     offset = exact_quantile(raw, "raw_score", settings.contamination)
     return Forest(nodes=nodes, sample_size=m, offset=float(offset), training_rows=n, settings=settings)
 

@@ -17,7 +17,7 @@ from tidewatch.operators import events as ev
 from tidewatch.operators import forest as fo
 from tidewatch.operators import reports, scoring
 from tidewatch.plans.ingest import DEFAULT_AS_OF, feature_rows, silver_rows
-from tidewatch.session import new_run_store, ship_package
+from tidewatch.session import materialize, new_run_store, ship_package
 from tidewatch.sources import inputs, registry
 from tidewatch.sources.tables import TableStore
 
@@ -28,7 +28,7 @@ SCORED_COLUMNS = ["event_id", "event_type", "timestamp", "value", "timestamp_uni
 def train_and_register(
     spark: SparkSession, features: DataFrame, store: TableStore, settings: fo.ForestSettings = fo.ForestSettings()
 ) -> int:
-    forest = fo.fit_forest(features.select("event_id", "value", "timestamp_unix"), settings)
+    forest = fo.fit_forest(features.select("event_id", "value", "timestamp_unix"), settings, materialize_input=False)
     return registry.register_forest(spark, store, MODEL_NAME, forest)
 
 
@@ -47,13 +47,13 @@ def score_to_gold(spark: SparkSession, features: DataFrame, store: TableStore, v
 # -- registered queries -----------------------------------------------------------------
 def train_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_store(spark, "forest")
-    version = train_and_register(spark, feature_rows(spark, data_dir), store)
+    version = train_and_register(spark, materialize(feature_rows(spark, data_dir), "features"), store)
     return registry.read_nodes(spark, store, MODEL_NAME, version)
 
 
 def batch_score_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_run_store(spark, "gold")
-    features = feature_rows(spark, data_dir)
+    features = materialize(feature_rows(spark, data_dir), "features")
     version = train_and_register(spark, features, store)
     return score_to_gold(spark, features, store, version).select(*SCORED_COLUMNS)
 
@@ -69,8 +69,8 @@ def score_recent_window(
     label it, append it to ``gold_events_scored`` and log the run."""
     store = store or new_run_store(spark, "recent")
     silver = silver_rows(spark, data_dir)
-    slice_rows = ev.event_features(ev.recent_or_fallback(silver, as_of)).checkpoint(eager=True)
-    forest = fo.fit_forest(slice_rows.select("event_id", "value", "timestamp_unix"))
+    slice_rows = materialize(ev.event_features(ev.recent_or_fallback(silver, as_of)))
+    forest = fo.fit_forest(slice_rows.select("event_id", "value", "timestamp_unix"), materialize_input=False)
     scored = fo.score(slice_rows, forest)
     labelled = scoring.with_true_label(scored, inputs.event_labels(spark, data_dir))
     out = scoring.stamp_inference(labelled, run_id, as_of).select(
@@ -126,7 +126,7 @@ def daily_refit_backfill(
     feats = feature_rows(spark, data_dir).select(
         utc_date(F.col("timestamp")).alias("run_date"), "event_id", "value", "timestamp_unix"
     )
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats)
     sizes = {r["run_date"]: r["n"] for r in feats.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         raise ValueError("cannot fit an isolation forest on no rows")
@@ -155,13 +155,10 @@ def daily_refit_backfill(
     )
     limits = {d: fo.depth_limit(m) for d, m in day_m.items()}
     node_schema = T.StructType([T.StructField("run_date", T.DateType())] + fo.NODE_SCHEMA.fields)
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        day = pdf["run_date"].iloc[0]
-        return fo._tree_builder(settings.seed, limits[day], ["run_date"])(pdf)
-
+    build = fo._tree_builder(settings.seed, lambda row: limits[row["run_date"]], ["run_date"])
     ship_package(spark)
-    nodes = samples.groupBy("run_date", "tree_id").applyInPandas(build, node_schema).checkpoint(eager=True)
+    blocks = samples.withColumn("_block", (F.col("tree_id") / fo.TREES_PER_GROUP).cast("int"))
+    nodes = materialize(blocks.groupBy("run_date", "_block").applyInPandas(build, node_schema))
 
     # Raw scores of each day's rows under that day's forest; rows are salted by id hash.
     salted = feats.join(F.broadcast(params.select("run_date", "salts", "m")), "run_date").withColumn(
@@ -193,11 +190,10 @@ def daily_refit_backfill(
              "timestamp_unix": rows["timestamp_unix"], "raw": raw}
         )
 
-    raw = (
+    raw = materialize(
         salted.groupBy("run_date", "salt")
         .cogroup(node_copies.groupBy("run_date", "salt"))
         .applyInPandas(score_day, raw_schema)
-        .checkpoint(eager=True)
     )
     offsets = day_offsets(raw, sizes, settings.contamination)
     scored = raw.join(F.broadcast(offsets), "run_date").withColumn("anomaly_score", F.col("raw") - F.col("offset"))
@@ -247,13 +243,13 @@ def approx_anomaly_offset(spark: SparkSession, data_dir: str, accuracy: int = 10
     """The flagging offset from ``percentile_approx`` (rank error at most n/accuracy),
     for training sets too large to sort; with the share of rows it flags."""
     settings = fo.ForestSettings()
-    features = feature_rows(spark, data_dir).select("event_id", "value", "timestamp_unix").checkpoint(eager=True)
+    features = materialize(feature_rows(spark, data_dir).select("event_id", "value", "timestamp_unix"))
     n = features.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     samples, m = fo.tree_samples(features, settings, n)
-    nodes = fo.grow_trees(samples, settings, m).checkpoint(eager=True)
-    raw = fo.raw_scores(features.select("value", "timestamp_unix"), nodes, m, settings.trees).checkpoint(eager=True)
+    nodes = materialize(fo.grow_trees(samples, settings, m))
+    raw = materialize(fo.raw_scores(features.select("value", "timestamp_unix"), nodes, m, settings.trees))
     approx = raw.agg(F.percentile_approx("raw_score", settings.contamination, accuracy).alias("o")).first()["o"]
     return raw.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -265,7 +261,7 @@ def approx_anomaly_offset(spark: SparkSession, data_dir: str, accuracy: int = 10
 def top_forest_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most anomalous events under a forest fitted on all events."""
     store = new_run_store(spark, "top")
-    features = feature_rows(spark, data_dir)
+    features = materialize(feature_rows(spark, data_dir), "features")
     version = train_and_register(spark, features, store)
     gold = score_to_gold(spark, features, store, version)
     return scoring.top_anomalies(gold, k)
@@ -294,7 +290,7 @@ def stream_score_events(spark: SparkSession, data_dir: str, batches: int = 8) ->
     from tidewatch.plans.ingest import parsed_messages
 
     store = new_run_store(spark, "stream-score")
-    features = feature_rows(spark, data_dir)
+    features = materialize(feature_rows(spark, data_dir), "features")
     version = train_and_register(spark, features, store)
     forest = registry.load_forest(spark, store, MODEL_NAME, version)
     scorer = fo.ForestScorer(spark, forest.nodes, forest.sample_size, forest.settings.trees)

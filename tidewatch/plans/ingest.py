@@ -151,15 +151,36 @@ def hourly_ingest_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     return run_hourly_ingest(spark, data_dir, store, as_of)
 
 
+def run_hourly_dedup_stream(spark: SparkSession, data_dir: str) -> TableStore:
+    """Replay the landed topic as a file stream (one micro-batch per broker day) through
+    the de-duplicating stream with hour-level watermarks; returns its table store."""
+    from tidewatch.streaming import hourly
+
+    store = new_run_store(spark, "dedup-stream")
+    folder = store.path("replay")
+    hourly.stage_replay_files(inputs.event_messages(spark, data_dir), folder)
+    stream = st.read_message_stream(
+        spark, folder, options={"recursiveFileLookup": "true"}, max_files_per_trigger=1
+    )
+    query = hourly.run_dedup_stream(stream, store, store.path("_checkpoints/dedup"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return store
+
+
 def dedup_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs emitted by the watermarked streaming de-duplication over hourly batches."""
-    return st.hourly_replay_dedup(parsed_messages(spark, data_dir))
+    """Pairs emitted by the streaming de-duplication behind a five-minute watermark."""
+    from tidewatch.streaming import hourly
+
+    return hourly.emitted(spark, run_hourly_dedup_stream(spark, data_dir))
 
 
 def stream_cleanse_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as kept by the stream: newest surviving version per id after the
-    watermarked de-duplication."""
-    return ev.latest_per_event(st.hourly_replay_dedup(parsed_messages(spark, data_dir)))
+    """Silver kept current by the stream: newest surviving version per id."""
+    from tidewatch.streaming import hourly
+
+    return hourly.silver(spark, run_hourly_dedup_stream(spark, data_dir))
 
 
 def silver_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import knowledge as kn
 from tidewatch.operators import retrieval as rt
 from tidewatch.operators import vectors as vx
-from tidewatch.session import new_run_store
+from tidewatch.session import materialize, new_run_store
 from tidewatch.sources import inputs
 
 DEFAULT_QUESTION = "suspicious high value clicks that may be fraud"
@@ -105,7 +105,7 @@ def tfidf_chunk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    chunks = chunk_rows(spark, data_dir).checkpoint(eager=True)
+    chunks = materialize(chunk_rows(spark, data_dir))
     index, vecs = fitted_index(chunks)
     queries = index.vectors(vx.tokenize(search_questions(spark, data_dir), "question_text"), "qvec")
     found = vx.top_k_search(
@@ -118,7 +118,7 @@ def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_index_and_search(spark: SparkSession, data_dir: str, query_text: str = DEFAULT_QUESTION) -> DataFrame:
     """Store the term-weight index, then rank every chunk against one question."""
     store = new_run_store(spark, "tfidf-search")
-    chunks = chunk_rows(spark, data_dir).checkpoint(eager=True)
+    chunks = materialize(chunk_rows(spark, data_dir))
     index, vecs = fitted_index(chunks)
     cols = ["chunk_id", "doc_type", "source_doc", "chunk_index", "chunk_text", "normalized_features"]
     store.overwrite(vecs.select(*cols), "knowledge_chunks_vectorized")
@@ -165,7 +165,7 @@ def embed_chunks_and_search(spark: SparkSession, data_dir: str, query_text: str
 
 
 def embedding_cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    chunks = vx.embed_texts(chunk_rows(spark, data_dir), vx.md5_bucket_embedding, text="chunk_text").checkpoint(eager=True)
+    chunks = materialize(vx.embed_texts(chunk_rows(spark, data_dir), vx.md5_bucket_embedding, text="chunk_text"))
     queries = vx.embed_texts(search_questions(spark, data_dir), vx.md5_bucket_embedding, text="question_text", out="qvec")
     found = vx.top_k_search(
         chunks, queries, "embedding", "qvec", "question_id", "k",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import replies as rp
 from tidewatch.operators.events import _ranked
 from tidewatch.operators.vectors import global_rank
-from tidewatch.session import new_run_store
+from tidewatch.session import materialize, new_run_store
 from tidewatch.sources import inputs
 from tidewatch.sources.tables import TableStore
 
@@ -122,7 +122,7 @@ def log_enrichment_metrics(
     store = store or new_run_store(spark, "eval")
     started = time.perf_counter()
     metrics = rp.enrichment_metrics(insight_rows(spark, data_dir), by=["llm_model", "prompt_version"])
-    metrics = metrics.checkpoint(eager=True)
+    metrics = materialize(metrics)
     elapsed = time.perf_counter() - started
     rows = metrics.select(
         F.lit(run_id).alias("run_id"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.sources.tables import TableStore
 
@@ -59,3 +59,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._tidewatch_shipped = True
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single time
+    (a reliable checkpoint recomputes it to write its files), stores it columnar, and
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tidewatch/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
