@@ -13,7 +13,7 @@ UTC = dt.timezone.utc
 
 def _land(spark, src, store):
     stream = st.read_message_stream(spark, src)
-    q = st.append_stream(st.decode_stream(stream), store.path("bronze"), store.path("_ck/bronze"))
+    q = st.land_decoded(stream, store.path("bronze"), store.path("_ck/bronze"), tap_target=store.path("tap"))
     q.awaitTermination()
 
 
@@ -32,6 +32,9 @@ def test_bronze_stream_resumes_without_loss_or_repeats(spark, data_root, scratch
     want = ev.parse_events(messages).select(*ev.EVENT_FIELDS)
     assert got.count() == messages.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    tap = store.read(spark, "tap").select(*ev.EVENT_FIELDS)
+    assert tap.exceptAll(want.where(F.col("value").isNotNull())).count() == 0
+    assert tap.count() == want.where(F.col("value").isNotNull()).count()
 
 
 def test_watermarked_dedup_stream_matches_hourly_replay(spark, scratch):

@@ -132,7 +132,7 @@ def latest_rows(df: DataFrame, k: int | None = 20, time: str = "timestamp", key:
     ordered = df.orderBy(F.col(time).desc_nulls_last(), F.col(key))
     if k is not None:
         ordered = ordered.limit(k)
-    return _ranked(ordered, [F.col(time).desc_nulls_last(), F.col(key)])
+    return attach_rank(ordered, [F.col(time).desc_nulls_last(), F.col(key)])
 
 
 def events_since(silver: DataFrame, event_type: str, since: dt.datetime, k: int = 50) -> DataFrame:
@@ -142,7 +142,7 @@ def events_since(silver: DataFrame, event_type: str, since: dt.datetime, k: int
     )
 
 
-def _ranked(limited: DataFrame, order: list[Column]) -> DataFrame:
+def attach_rank(limited: DataFrame, order: list[Column]) -> DataFrame:
     """Attach a 1-based rank to an already limited (small) result."""
     from pyspark.sql import Window
 

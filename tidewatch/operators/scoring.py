@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.events import _ranked
+from tidewatch.operators.events import attach_rank
 
 
 def flagged(scored: DataFrame) -> DataFrame:
@@ -28,13 +28,13 @@ def top_anomalies(scored: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` flagged rows with the lowest score, ties by event_id; ranked from 1.
     Planned as a bounded top-k (``TakeOrderedAndProject``)."""
     order = [F.col("anomaly_score").asc(), F.col("event_id").asc()]
-    return _ranked(flagged(scored).orderBy(*order).limit(k), order)
+    return attach_rank(flagged(scored).orderBy(*order).limit(k), order)
 
 
 def recent_anomalies(scored: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` flagged rows with the newest event time, ties by event_id."""
     order = [F.col("timestamp").desc(), F.col("event_id").asc()]
-    return _ranked(flagged(scored).orderBy(*order).limit(k), order)
+    return attach_rank(flagged(scored).orderBy(*order).limit(k), order)
 
 
 def predicted_label(flag: str = "anomaly_flag"):

@@ -48,26 +48,29 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, data_dir: str, store: TableStore, tap: bool = True) -> None:
     """Consume every record not yet landed into ``bronze_events`` and wait for it.
 
-    The side query lands the rows with a non-null value in ``bronze_tap``.
+    The side output lands the rows with a non-null value in ``bronze_tap``.
     """
-    stream = st.read_message_stream(
-        spark, data_dir, options={"pathGlobFilter": "event_messages.parquet"}
+    stream = st.read_message_stream(spark, data_dir, options={"pathGlobFilter": "event_messages.parquet"})
+    query = st.land_decoded(
+        stream,
+        store.path("bronze_events"),
+        store.path("_checkpoints/bronze"),
+        tap_target=store.path("bronze_tap") if tap else None,
     )
-    decoded = st.decode_stream(stream)
-    queries = [st.append_stream(decoded, store.path("bronze_events"), store.path("_checkpoints/bronze"))]
-    if tap:
-        queries.append(st.tap_stream(decoded, store.path("bronze_tap"), store.path("_checkpoints/bronze_tap")))
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def read_bronze(spark: SparkSession, store: TableStore) -> DataFrame:
+    return store.read(spark, "bronze_events").select(*ev.EVENT_FIELDS)
 
 
 def rebuild_silver(spark: SparkSession, store: TableStore) -> DataFrame:
     """Replace ``silver_events`` from ``bronze_events``, one folder per event type, and
     append the elapsed time to ``benchmark_logs``."""
     started = time.perf_counter()
-    silver = ev.silver_from_bronze(store.read(spark, "bronze_events"))
+    silver = ev.silver_from_bronze(read_bronze(spark, store))
     store.overwrite(silver, "silver_events", partition_by=["event_type"])
     elapsed = time.perf_counter() - started
     log = spark.range(1).select(
@@ -117,7 +120,7 @@ def stream_messages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in Bronze with a checkpointed stream; returns the Bronze table."""
     store = new_run_store(spark, "bronze")
     land_bronze(spark, data_dir, store)
-    return store.read(spark, "bronze_events").select(*ev.EVENT_FIELDS)
+    return read_bronze(spark, store)
 
 
 def cleanse_events(spark: SparkSession, data_dir: str) -> DataFrame:

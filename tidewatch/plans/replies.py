@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import replies as rp
-from tidewatch.operators.events import _ranked
+from tidewatch.operators.events import attach_rank
 from tidewatch.operators.vectors import global_rank
 from tidewatch.session import materialize, new_run_store
 from tidewatch.sources import inputs
@@ -162,4 +162,4 @@ def judge_candidates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
         F.col("responded_at").alias("enrichment_ts"),
     )
     order = [F.col("enrichment_ts").desc_nulls_last(), F.col("request_id")]
-    return _ranked(valid.orderBy(*order).limit(k), order)
+    return attach_rank(valid.orderBy(*order).limit(k), order)

@@ -66,12 +66,41 @@ def decode_stream(stream: DataFrame) -> DataFrame:
 def append_stream(
     rows: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True
 ) -> StreamingQuery:
-    """Checkpointed append of a stream into a table folder."""
+    """Checkpointed append of a stream into a table folder (the sink's metadata log
+    commits each batch's files exactly once)."""
     writer = rows.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(target)
 
 
+def land_decoded(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    tap_target: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Decode each micro-batch of landed records and write it under its batch id.
+
+    A batch with fewer partitions than the cluster has cores (one large file, a topic
+    with few partitions) is spread before decoding. Each batch overwrites its own
+    ``batch_id=N`` folder, so a batch replayed after a failure lands exactly once. The
+    optional tap receives the decoded rows whose value is not null.
+    """
+    from tidewatch.sources.inputs import spread_thin_input
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_events(spread_thin_input(batch), keep=())
+        decoded.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if tap_target is not None:
+            landed = batch.sparkSession.read.parquet(f"{target}/batch_id={batch_id}")
+            landed.where(F.col("value").isNotNull()).write.mode("overwrite").parquet(f"{tap_target}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def tap_stream(
     bronze_rows: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True
 ) -> StreamingQuery:
