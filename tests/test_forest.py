@@ -84,3 +84,17 @@ def test_average_path_length():
     c = fo.average_path_length(np.array([1, 2, 256]))
     assert c[0] == 0 and c[1] == 1
     assert math.isclose(c[2], 2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
+
+
+def test_trees_do_not_depend_on_their_block():
+    import pandas as pd
+
+    rng = np.random.RandomState(9)
+    x = np.column_stack([rng.normal(0, 1, 3 * 64), rng.randint(0, 1000, 3 * 64)]).astype(float)
+    tree_of_row = np.repeat(np.arange(3), 64)
+    together = fo._grow_trees(x, tree_of_row, [np.random.RandomState(s) for s in (1, 2, 3)], 6)
+    for t, seed in enumerate((1, 2, 3)):
+        alone = fo._grow_trees(x[tree_of_row == t], np.zeros(64, dtype=np.int64), [np.random.RandomState(seed)], 6)
+        a = together[together["tree"] == t].drop(columns="tree").sort_values("node").reset_index(drop=True)
+        b = alone.drop(columns="tree").sort_values("node").reset_index(drop=True)
+        pd.testing.assert_frame_equal(a, b)

@@ -82,66 +82,94 @@ def depth_limit(m: int) -> int:
 
 
 # -- fitting ----------------------------------------------------------------------------
-def _grow_tree(x: np.ndarray, limit: int, rng: np.random.RandomState) -> list[tuple]:
-    """Nodes of one isolation tree over the rows of ``x`` (n x 2), grown one depth at
-    a time: every node of a level is split with a handful of vectorised operations.
-
-    Node tuples are ``(node_id, depth, feature, threshold, left, right, leaf_size)``;
-    ids are assigned breadth first.
+def _grow_trees(x: np.ndarray, tree_of_row: np.ndarray, rngs: list, limit: int) -> pd.DataFrame:
+    """Grow several isolation trees at once, one depth at a time.
+
+    ``x`` holds the sample rows of all trees (n x features) and ``tree_of_row`` their
+    tree (0 .. len(rngs) - 1). At each depth every node of every tree is split with a
+    few vectorised operations; tree ``j`` draws its random feature choices and
+    thresholds from ``rngs[j]`` in breadth-first node order, so a tree does not depend
+    on which other trees it is grown with. Returns one row per node with local ids
+    assigned breadth first.
     """
-    n_rows, n_feat = x.shape
-    node_of_row = np.zeros(n_rows, dtype=np.int64)
-    nodes: list[list] = [[0, 0, None, None, None, None, None]]
-    active = np.array([0], dtype=np.int64)
+    n_feat = x.shape[1]
+    span = 1 << (limit + 2)
+    node_of_row = tree_of_row.astype(np.int64) * span
+    active = np.ones(len(x), dtype=bool)
+    next_id = np.ones(len(rngs), dtype=np.int64)
+    out = {k: [] for k in ("tree", "node", "depth", "feature", "threshold", "left", "right", "leaf_size")}
+
+    def emit(tree, node, depth, feature, threshold, left, right, leaf_size):
+        for key, val in zip(out, (tree, node, depth, feature, threshold, left, right, leaf_size)):
+            out[key].append(val)
+
     for depth in range(limit + 1):
-        if len(active) == 0:
+        rows = np.flatnonzero(active)
+        if len(rows) == 0:
             break
-        in_level = np.isin(node_of_row, active)
-        rows = np.flatnonzero(in_level)
-        order = np.argsort(node_of_row[rows], kind="stable")
-        rows = rows[order]
-        owners = node_of_row[rows]
-        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-        level_nodes = owners[starts]
+        keys = node_of_row[rows]
+        order = np.argsort(keys, kind="stable")
+        rows, keys = rows[order], keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        level_keys = keys[starts]
         counts = np.diff(np.r_[starts, len(rows)])
         lo = np.minimum.reduceat(x[rows], starts, axis=0)
         hi = np.maximum.reduceat(x[rows], starts, axis=0)
         varying = lo < hi
         splits = (counts > 1) & varying.any(axis=1) & (depth < limit)
-        for node, c in zip(level_nodes[~splits], counts[~splits]):
-            nodes[node][6] = int(c)
-        split_nodes = level_nodes[splits]
-        if len(split_nodes) == 0:
+        leaf_keys = level_keys[~splits]
+        nan = np.full(len(leaf_keys), np.nan)
+        emit(leaf_keys // span, leaf_keys % span, np.full(len(leaf_keys), depth), nan, nan, nan, nan, counts[~splits])
+        s_keys = level_keys[splits]
+        if len(s_keys) == 0:
+            active[:] = False
             break
+        s_tree = s_keys // span
+        seg = np.flatnonzero(np.r_[True, s_tree[1:] != s_tree[:-1]])
+        seg_end = np.r_[seg[1:], len(s_keys)]
+        pick = np.empty(len(s_keys), dtype=np.int64)
+        u = np.empty(len(s_keys))
+        left = np.empty(len(s_keys), dtype=np.int64)
+        for a, b in zip(seg, seg_end):
+            tr = s_tree[a]
+            pick[a:b] = rngs[tr].randint(0, n_feat, size=b - a)
+            u[a:b] = rngs[tr].uniform(size=b - a)
+            left[a:b] = next_id[tr] + 2 * np.arange(b - a)
+            next_id[tr] += 2 * (b - a)
         vary = varying[splits]
-        pick = rng.randint(0, n_feat, size=len(split_nodes))
-        # Choose uniformly among the features that vary within the node.
-        n_vary = vary.sum(axis=1)
-        first_vary = np.argmax(vary, axis=1)
-        feat = np.where(n_vary == n_feat, pick, first_vary)
-        u = rng.uniform(size=len(split_nodes))
-        lo_f = lo[splits][np.arange(len(split_nodes)), feat]
-        hi_f = hi[splits][np.arange(len(split_nodes)), feat]
+        feat = np.where(vary.sum(axis=1) == n_feat, pick, np.argmax(vary, axis=1))
+        lo_f = lo[splits][np.arange(len(s_keys)), feat]
+        hi_f = hi[splits][np.arange(len(s_keys)), feat]
         with np.errstate(invalid="ignore", over="ignore"):
             thr = lo_f + u * (hi_f - lo_f)
-        bad = ~((lo_f < thr) & (thr <= hi_f))
-        for i in np.flatnonzero(bad):
+        for i in np.flatnonzero(~((lo_f < thr) & (thr <= hi_f))):
             # The draw fell on the minimum or the range is infinite: split just above it.
-            col = x[node_of_row == split_nodes[i], feat[i]]
+            col = x[node_of_row == s_keys[i], feat[i]]
             thr[i] = np.min(col[col > lo_f[i]])
-        left_ids = len(nodes) + 2 * np.arange(len(split_nodes))
-        for i, node in enumerate(split_nodes):
-            nodes[node][2:6] = [int(feat[i]), float(thr[i]), int(left_ids[i]), int(left_ids[i] + 1)]
-            nodes.append([int(left_ids[i]), depth + 1, None, None, None, None, None])
-            nodes.append([int(left_ids[i] + 1), depth + 1, None, None, None, None, None])
-        lookup = np.full(len(nodes), -1, dtype=np.int64)
-        lookup[split_nodes] = np.arange(len(split_nodes))
-        moving = np.flatnonzero(np.isin(node_of_row, split_nodes))
-        k = lookup[node_of_row[moving]]
-        go_left = x[moving, feat[k]] < thr[k]
-        node_of_row[moving] = np.where(go_left, left_ids[k], left_ids[k] + 1)
-        active = np.r_[left_ids, left_ids + 1]
-    return [tuple(n) for n in nodes]
+        emit(s_tree, s_keys % span, np.full(len(s_keys), depth), feat, thr, left, left + 1, np.full(len(s_keys), np.nan))
+        # Route the rows of split nodes to their children; rows of leaves stop.
+        pos = np.searchsorted(s_keys, node_of_row[rows])
+        pos = np.minimum(pos, len(s_keys) - 1)
+        moving = s_keys[pos] == node_of_row[rows]
+        r, k = rows[moving], pos[moving]
+        go_left = x[r, feat[k]] < thr[k]
+        node_of_row[r] = s_tree[k] * span + np.where(go_left, left[k], left[k] + 1)
+        active[rows[~moving]] = False
+    frame = pd.DataFrame({k: np.concatenate(v) if v else np.array([]) for k, v in out.items()})
+    return frame
+
+
+def _grow_tree(x: np.ndarray, limit: int, rng: np.random.RandomState) -> list[tuple]:
+    """Nodes of one isolation tree: ``(node_id, depth, feature, threshold, left,
+    right, leaf_size)`` with ids assigned breadth first and None for absent values."""
+    frame = _grow_trees(x, np.zeros(len(x), dtype=np.int64), [rng], limit).sort_values("node")
+    def val(v, cast):
+        return None if (isinstance(v, float) and np.isnan(v)) else cast(v)
+    return [
+        (int(r.node), int(r.depth), val(r.feature, int), val(r.threshold, float), val(r.left, int), val(r.right, int),
+         val(r.leaf_size, int))
+        for r in frame.itertuples()
+    ]
 
 
 TREES_PER_GROUP = 10
@@ -158,14 +186,23 @@ def _tree_builder(seed: int, limit_of, group_cols: list[str]):
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         limit = limit_of(pdf.iloc[0])
-        rows: list[tuple] = []
-        for tree_id, tree in pdf.groupby("tree_id", sort=True):
-            tree = tree.sort_values("pos", kind="stable")
-            x = tree[["f0", "f1"]].to_numpy(dtype="float64")
-            rng = np.random.RandomState((seed * 1_000_003 + int(tree_id)) % (2**32))
-            rows.extend((int(tree_id), *node) for node in _grow_tree(x, limit, rng))
-        out = pd.DataFrame(rows, columns=_NODE_COLUMNS).astype(
-            {"feature": "Int32", "left_child": "Int32", "right_child": "Int32", "leaf_size": "Int32", "threshold": "Float64"}
+        pdf = pdf.sort_values(["tree_id", "pos"], kind="stable")
+        tree_ids = np.unique(pdf["tree_id"].to_numpy())
+        local = np.searchsorted(tree_ids, pdf["tree_id"].to_numpy())
+        rngs = [np.random.RandomState((seed * 1_000_003 + int(t)) % (2**32)) for t in tree_ids]
+        x = pdf[["f0", "f1"]].to_numpy(dtype="float64")
+        grown = _grow_trees(x, local, rngs, limit)
+        out = pd.DataFrame(
+            {
+                "tree_id": tree_ids[grown["tree"].to_numpy(dtype="int64")].astype("int32"),
+                "node_id": grown["node"].to_numpy(dtype="int64").astype("int32"),
+                "depth": grown["depth"].to_numpy(dtype="int64").astype("int32"),
+                "feature": pd.array(grown["feature"], dtype="Float64").astype("Int32"),
+                "threshold": pd.array(grown["threshold"], dtype="Float64"),
+                "left_child": pd.array(grown["left"], dtype="Float64").astype("Int32"),
+                "right_child": pd.array(grown["right"], dtype="Float64").astype("Int32"),
+                "leaf_size": pd.array(grown["leaf_size"], dtype="Float64").astype("Int32"),
+            }
         )
         for c in reversed(group_cols):
             out.insert(0, c, pdf[c].iloc[0])
@@ -238,27 +275,29 @@ def grow_trees(samples: DataFrame, settings: ForestSettings, m: int, group_cols:
 
 # -- scoring ----------------------------------------------------------------------------
 class _PackedForest:
-    """Node arrays shaped ``[tree, node]`` for vectorised routing."""
-
-    def __init__(self, rows: list, trees: int):
-        size = max(r["node_id"] for r in rows) + 1
+    """Node arrays shaped ``[tree, node]`` for vectorised routing, built from a pandas
+    frame of node rows."""
+
+    def __init__(self, nodes: pd.DataFrame, trees: int):
+        t = nodes["tree_id"].to_numpy(dtype="int64")
+        i = nodes["node_id"].to_numpy(dtype="int64")
+        depth = nodes["depth"].to_numpy(dtype="float64")
+        leaf = nodes["leaf_size"].notna().to_numpy()
+        size = int(i.max()) + 1 if len(i) else 1
+        self.trees = trees
         self.feature = np.zeros((trees, size), dtype="int64")
         self.threshold = np.zeros((trees, size), dtype="float64")
         self.left = np.full((trees, size), -1, dtype="int64")
         self.right = np.full((trees, size), -1, dtype="int64")
         self.path = np.zeros((trees, size), dtype="float64")
-        self.trees = trees
-        self.max_depth = 0
-        for r in rows:
-            t, i = r["tree_id"], r["node_id"]
-            self.max_depth = max(self.max_depth, r["depth"])
-            if r["leaf_size"] is None:
-                self.feature[t, i] = r["feature"]
-                self.threshold[t, i] = r["threshold"]
-                self.left[t, i] = r["left_child"]
-                self.right[t, i] = r["right_child"]
-            else:
-                self.path[t, i] = r["depth"] + float(average_path_length(r["leaf_size"]))
+        inner = ~leaf
+        self.feature[t[inner], i[inner]] = nodes["feature"].to_numpy()[inner].astype("int64")
+        self.threshold[t[inner], i[inner]] = nodes["threshold"].to_numpy()[inner].astype("float64")
+        self.left[t[inner], i[inner]] = nodes["left_child"].to_numpy()[inner].astype("int64")
+        self.right[t[inner], i[inner]] = nodes["right_child"].to_numpy()[inner].astype("int64")
+        sizes = nodes["leaf_size"].to_numpy()[leaf].astype("float64")
+        self.path[t[leaf], i[leaf]] = depth[leaf] + average_path_length(sizes)
+        self.max_depth = int(depth.max()) if len(depth) else 0
 
     def mean_path(self, x: np.ndarray) -> np.ndarray:
         n = len(x)
@@ -288,7 +327,8 @@ class ForestScorer:
         ship_package(spark)
         self.m = m
         self.norm = float(average_path_length(m)) if m > 1 else 0.0
-        self.packed = spark.sparkContext.broadcast(_PackedForest(nodes.collect(), trees))
+        frame = nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child", "leaf_size")
+        self.packed = spark.sparkContext.broadcast(_PackedForest(frame.toPandas(), trees))
 
     def raw(self, features: DataFrame, out: str = "raw_score") -> DataFrame:
         """Append ``raw = -2^(-mean path / c(m))`` (or -0.5 when ``m = 1``)."""

@@ -182,7 +182,7 @@ def daily_refit_backfill(
         if rows.empty:
             return pd.DataFrame(columns=[f.name for f in raw_schema.fields])
         m = int(rows["m"].iloc[0])
-        packed = fo._PackedForest(nodes_pdf.replace({np.nan: None}).to_dict("records"), trees)
+        packed = fo._PackedForest(nodes_pdf, trees)
         x = np.column_stack([rows["value"].to_numpy("float64"), rows["timestamp_unix"].to_numpy("float64")])
         raw = np.full(len(rows), -0.5) if m <= 1 else -np.power(2.0, -packed.mean_path(x) / float(fo.average_path_length(m)))
         return pd.DataFrame(
