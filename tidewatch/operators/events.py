@@ -124,7 +124,10 @@ def recent_or_fallback(
     recent = silver.where(F.col("timestamp") >= F.lit(as_of - window))
     if not recent.isEmpty():
         return recent
-    return silver.orderBy(F.col("timestamp").desc(), F.col("event_id")).limit(limit)
+    from tidewatch.operators.stats import top_rows
+
+    micros = silver.withColumn("_micros", F.unix_micros("timestamp"))
+    return top_rows(micros, limit, "_micros", [F.col("event_id")]).drop("_micros")
 
 
 def latest_rows(df: DataFrame, k: int | None = 20, time: str = "timestamp", key: str = "event_id") -> DataFrame:
@@ -171,7 +174,13 @@ def null_profile(silver: DataFrame) -> DataFrame:
 
 def drop_counts(parsed: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -> DataFrame:
     """Where every message goes on the way to Silver, each counted at its first failing
-    rule; the parts add up to ``total_messages``."""
+    rule; the parts add up to ``total_messages``.
+
+    One decode and one shuffle: rows are grouped by (stage, event_id), with the id kept
+    only for rows that survive cleansing, so each surviving id's group yields its row
+    count and its newest version; a second aggregation over the small grouped result
+    gives every count.
+    """
     undecodable = (
         F.col("event_id").isNull()
         & F.col("event_type").isNull()
@@ -183,23 +192,32 @@ def drop_counts(parsed: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -
     stage = (
         F.when(undecodable, "undecodable").when(missing, "missing_field").when(other, "other_type").otherwise("kept")
     )
-    flows = parsed.select(stage.alias("stage")).agg(
-        F.count(F.lit(1)).alias("total_messages"),
-        F.count_if(F.col("stage") == "undecodable").alias("undecodable"),
-        F.count_if(F.col("stage") == "missing_field").alias("missing_field"),
-        F.count_if(F.col("stage") == "other_type").alias("other_type"),
-        F.count_if(F.col("stage") == "kept").alias("kept"),
+    staged = parsed.select(stage.alias("stage"), "event_id", "timestamp", "value")
+    kept = F.col("stage") == "kept"
+    grouped = staged.select(
+        "stage",
+        F.when(kept, F.col("event_id")).alias("gid"),
+        F.when(kept, F.struct("timestamp", parse_numeric_text(F.col("value")).alias("v"))).alias("version"),
+    ).groupBy("stage", "gid").agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("newest"))
+
+    def per_stage(name: str) -> Column:
+        return F.sum(F.when(F.col("stage") == name, F.col("n")).otherwise(0))
+
+    totals = grouped.agg(
+        F.sum("n").alias("total_messages"),
+        per_stage("undecodable").alias("undecodable"),
+        per_stage("missing_field").alias("missing_field"),
+        per_stage("other_type").alias("other_type"),
+        per_stage("kept").alias("kept"),
+        F.count_if(F.col("gid").isNotNull()).alias("silver_rows"),
+        F.count_if(F.col("gid").isNotNull() & F.col("newest.v").isNull()).alias("null_value_rows"),
     )
-    silver = latest_per_event(cleanse_events(parsed, types)).agg(
-        F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("value").isNull()).alias("null_value_rows")
-    )
-    joined = flows.withColumn("_k", F.lit(1)).join(silver.withColumn("_k", F.lit(1)), "_k")
-    return joined.select(
-        "total_messages",
-        "undecodable",
-        "missing_field",
-        "other_type",
-        (F.col("kept") - F.col("silver_rows")).alias("older_version"),
+    return totals.select(
+        F.coalesce("total_messages", F.lit(0)).cast("long").alias("total_messages"),
+        F.coalesce("undecodable", F.lit(0)).cast("long").alias("undecodable"),
+        F.coalesce("missing_field", F.lit(0)).cast("long").alias("missing_field"),
+        F.coalesce("other_type", F.lit(0)).cast("long").alias("other_type"),
+        (F.coalesce("kept", F.lit(0)) - F.col("silver_rows")).cast("long").alias("older_version"),
         "silver_rows",
         "null_value_rows",
     )
@@ -223,6 +241,10 @@ def duplicate_report(messages: DataFrame) -> DataFrame:
         ),
         keep=("topic", "copies", "payload_digest"),
     ).select("topic", "copies", "payload_digest", "event_id")
+    # One small row per record, read by three aggregations: write it once.
+    from tidewatch.session import materialize
+
+    records = materialize(records, "distinct-records")
     base = records.groupBy("topic").agg(
         F.sum("copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_records"),
