@@ -49,3 +49,27 @@ def test_plain_number_format():
     assert rv.plain_number(1e-7) == "0.0000001"
     assert rv.plain_number(250) == "250"
     assert rv.plain_number(None) == ""
+
+
+def test_queue_and_briefing_on_tables(spark, data_root):
+    from tidewatch.plans import ingest, replies, review
+
+    path = f"{data_root}/sf0.01"
+    silver_ids = {r.event_id for r in ingest.latest_per_event(spark, path).select("event_id").collect()}
+    rag = replies.validate_rag_replies(spark, path).collect()
+    want = {r.request_id for r in rag if r.structured_output_valid and r.risk_level in ("medium", "high") and r.event_id in silver_ids}
+    queue = review.create_review_queue(spark, path).collect()
+    assert {r.request_id for r in queue} == want
+    assert len({r.review_id for r in queue}) == len(queue)
+
+    impact = review.simulate_business_impact(spark, path).collect()
+    ordered = sorted(impact, key=lambda r: (r.priority_score is None, -(r.priority_score or 0), r.event_id, r.request_id))[:50]
+    fields = [label for label, _ in rv.BRIEFING_FIELDS]
+    blocks = []
+    for r in ordered:
+        vals = [r.event_id, r.risk_level, r.confidence, r.related_incident, r.review_status,
+                r.estimated_revenue_at_risk, r.affected_sessions_estimate, r.priority_score, r.recommended_escalation]
+        blocks.append("\n".join(f + rv.plain_number(v) for f, v in zip(fields, vals)))
+    ctx = review.ops_briefing_context(spark, path).collect()
+    assert ctx and all(c.context == "\n\n".join(blocks) for c in ctx)
+    assert all(c.rows_included == len(ordered) and c.rows_omitted == len(impact) - len(ordered) for c in ctx)
