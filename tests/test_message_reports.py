@@ -71,3 +71,16 @@ def test_drop_counts_by_hand(spark, data_root):
     assert (r.total_messages, r.undecodable, r.missing_field, r.other_type) == (len(rows), undecodable, missing, other)
     assert (r.older_version, r.silver_rows) == (len(cleansed) - len(silver), len(silver))
     assert r.null_value_rows == sum(1 for v in silver.values() if v[3] is None)
+
+
+def test_event_type_variants_by_hand(spark, data_root):
+    path = f"{data_root}/odd"
+    rows, _, _ = _records(path)
+    counts = Counter(brute.decode(r["message_value"])[1] for r in rows)
+    got = {r.event_type: r for r in ingest.event_type_variants(spark, path).collect()}
+    assert {k: v.messages for k, v in got.items()} == dict(counts)
+    for k, v in got.items():
+        tracked = k in ("click", "purchase", "view")
+        assert v.tracked == tracked
+        if k is not None:
+            assert v.rescuable == (not tracked and k.strip(brute.WS).lower() in ("click", "purchase", "view"))

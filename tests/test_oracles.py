@@ -7,6 +7,7 @@ from tidewatch.plans import knowledge, replies
 
 CASES = [
     (replies.REPLY_LATENCY_PROFILE_SQL, replies.reply_latency_and_retry_profile, ["model_replies"]),
+    (replies.STRIP_REPLY_FENCES_SQL, replies.strip_reply_fences, ["model_replies"]),
     (knowledge.KNOWLEDGE_DOCUMENTS_SQL, knowledge.read_knowledge_documents, ["knowledge_files"]),
     (knowledge.EMBEDDING_KNN_SQL, knowledge.embedding_knn_self_join, ["embeddings"]),
 ]

@@ -311,3 +311,21 @@ def late_arrival_profile(messages: DataFrame) -> DataFrame:
             F.max("lag").alias("max_lag_seconds"),
         )
     )
+
+
+def event_type_variants(parsed: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -> DataFrame:
+    """Per raw event-type spelling (exact, null when absent): messages, whether it is
+    tracked, its trimmed lower-case form, and whether only that normalisation would
+    make it tracked (events a stricter producer contract would recover)."""
+    from tidewatch.functions.text import strip_unicode
+
+    counts = parsed.groupBy("event_type").agg(F.count(F.lit(1)).alias("messages"))
+    normalized = F.lower(strip_unicode(F.col("event_type")))
+    tracked = F.coalesce(F.col("event_type").isin(*types), F.lit(False))
+    return counts.select(
+        "event_type",
+        "messages",
+        tracked.alias("tracked"),
+        normalized.alias("normalized"),
+        (~tracked & F.coalesce(normalized.isin(*types), F.lit(False))).alias("rescuable"),
+    )

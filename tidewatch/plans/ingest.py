@@ -232,3 +232,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         features=feature_rows(spark, data_dir),
         chunks=chunk_rows(spark, data_dir),
     )
+
+
+def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event-type spellings with their message counts and whether they are lost."""
+    return ev.event_type_variants(parsed_messages(spark, data_dir))

@@ -47,6 +47,30 @@ FROM model_replies
 GROUP BY task, model
 """
 
+# White space as Python's str.strip() and the library's strip remove it: Unicode
+# White_Space plus U+001C..U+001F (U+FEFF excluded), as an RE2 character class.
+_WS = r"[\t\n\x0b\f\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+# DuckDB statement of strip_reply_fences over the model_replies table.
+STRIP_REPLY_FENCES_SQL = f"""
+WITH c0 AS (
+    SELECT request_id, task, regexp_replace(raw_response, '^{_WS}+|{_WS}+$', '', 'g') AS c
+    FROM model_replies WHERE status_code = 200 AND raw_response IS NOT NULL
+), c1 AS (
+    SELECT request_id, task,
+           CASE WHEN starts_with(c, '```json') THEN regexp_replace(substr(c, 8), '^{_WS}+|{_WS}+$', '', 'g') ELSE c END AS c
+    FROM c0
+), c2 AS (
+    SELECT request_id, task,
+           CASE WHEN starts_with(c, '```') THEN regexp_replace(substr(c, 4), '^{_WS}+|{_WS}+$', '', 'g') ELSE c END AS c
+    FROM c1
+)
+SELECT request_id, task,
+       CASE WHEN ends_with(c, '```') THEN regexp_replace(substr(c, 1, length(c) - 3), '^{_WS}+|{_WS}+$', '', 'g')
+            ELSE c END AS cleaned
+FROM c2
+"""
+
 _KEEP = ["request_id", "event_id", "model", "prompt_version", "raw_response", "responded_at"]
 
 
