@@ -117,24 +117,6 @@ def dedup_stream(events: DataFrame, delay: str = "5 minutes") -> DataFrame:
     return events.withWatermark("timestamp", delay).dropDuplicates(["event_id", "timestamp"])
 
 
-def upsert_latest(store_read, store_write):
-    """``foreachBatch`` body keeping, per event_id, the newest row in a Silver table.
-
-    ``store_read(spark)`` returns the current table or ``None``; ``store_write(df)``
-    replaces it. Each batch is merged with the table through the same newest-version
-    rule as the batch job, so replaying a batch after a failure changes nothing.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = store_read(spark)
-        incoming = latest_per_event(batch.select(*EVENT_FIELDS))
-        merged = incoming if current is None else latest_per_event(current.unionByName(incoming))
-        store_write(merged)
-
-    return merge
-
-
 def cleansed_stream(stream: DataFrame) -> DataFrame:
     """Decoded and cleansed events of a message stream."""
     return cleanse_events(decode_stream(stream))
