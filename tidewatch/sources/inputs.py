@@ -15,20 +15,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread_thin_input(spark.read.parquet(table_path(data_dir, name)))
+    return spread_thin_input(spark.read.parquet(table_path(data_dir, name)), SPREAD_KEYS.get(name))
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
+# Cheap, well-spread columns to hash when a thin input is spread over more tasks.
+SPREAD_KEYS = {
+    "event_messages": ["kafka_partition", "kafka_offset"],
+    "knowledge_files": ["path"],
+    "model_replies": ["request_id"],
+    "operator_questions": ["question_id"],
+    "event_labels": ["event_id", "labeled_at"],
+    "embeddings": ["vec_id"],
+}
+
+
+def spread_thin_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
 
     Decoding, chunking and validation are CPU-bound; a dataset stored as one large row
-    group would otherwise be processed by a single task. A scan with at least as many splits as
-    cores (any large dataset) is left alone, so this never shuffles bulk data.
+    group would otherwise be processed by a single task. Rows are hash-partitioned on
+    cheap ``keys`` (a round-robin exchange would first sort every row to stay
+    deterministic on retry). A scan with at least as many splits as cores, as any
+    large dataset has, is left alone, so bulk data is never shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    present = [k for k in (keys or []) if k in df.columns]
+    return df.repartition(cores, *present) if present else df.repartition(cores)
 
 
 def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

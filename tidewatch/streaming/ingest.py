@@ -90,7 +90,7 @@ def land_decoded(
     from tidewatch.sources.inputs import spread_thin_input
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_events(spread_thin_input(batch), keep=())
+        decoded = decode_events(spread_thin_input(batch, ["kafka_partition", "kafka_offset"]), keep=())
         decoded.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         if tap_target is not None:
             landed = batch.sparkSession.read.parquet(f"{target}/batch_id={batch_id}")
