@@ -24,13 +24,14 @@ NUMERIC_TEXT_PATTERN = (
 def parse_event_time(text: Column) -> Column:
     """Instant of an event-time string; no zone means UTC. Other strings give null.
 
-    The shape is checked by regex first, then Spark's cast validates the calendar
-    (day of month, hour ranges) and applies the offset, independent of the session zone.
+    One regular expression checks the shape; the ISO form is then assembled with
+    substring operations (a space becomes 'T', a missing zone becomes 'Z'), and Spark's
+    cast validates the calendar and applies the offset, whatever the session zone.
     """
-    date_part = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    zone = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
-    iso = F.concat(date_part, F.lit("T"), time_part, F.when(zone == "", F.lit("Z")).otherwise(zone))
+    date_part = F.substring(text, 1, 10)
+    rest = F.substring(text, 12, 64)
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    iso = F.concat(date_part, F.lit("T"), rest, F.when(~zoned, F.lit("Z")).otherwise(F.lit("")))
     return F.when(text.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
 
 

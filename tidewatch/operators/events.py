@@ -42,11 +42,13 @@ def decode_events(df: DataFrame, payload: str = "message_value", keep: Sequence[
     raw_time = F.try_variant_get(doc, "$[0].timestamp", "string")
     fields["timestamp"] = F.when(is_string_time, raw_time)
     fields["timestamp"] = parse_event_time(fields["timestamp"])
-    # The fields leave through a one-row generator: filters on them (the cleansing
-    # rules) then run on the decoded values instead of being pushed beneath the decode,
-    # where each predicate would re-parse the document.
-    decoded = F.struct(*[fields[n].alias(n) for n in EVENT_FIELDS])
-    return staged.select(*keep, F.inline(F.array(decoded)))
+    staged = staged.select(*keep, *[fields[n].alias(n) for n in EVENT_FIELDS])
+    # The finished fields pass through a one-row generator: filters on them (the
+    # cleansing rules) then run on the decoded values instead of being pushed beneath
+    # the decode, where each predicate would re-parse the document. The decode itself
+    # stays in the code-generated projection below.
+    passed = F.struct(*[F.col(n).alias(n) for n in EVENT_FIELDS])
+    return staged.select(*keep, F.inline(F.array(passed)))
 
 
 def parse_events(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
