@@ -71,3 +71,14 @@ def test_hourly_dedup_stream_equals_batch_replay(spark, data_root):
     assert streamed.exceptAll(replay).count() == 0 and replay.exceptAll(streamed).count() == 0
     silver = ingest.stream_cleanse_to_silver(spark, path)
     assert silver.exceptAll(ev.latest_per_event(replay)).count() == 0
+
+
+def test_hourly_dedup_stream_ignores_batch_size(spark, data_root):
+    from tidewatch.plans import ingest
+    from tidewatch.streaming import hourly
+
+    path = f"{data_root}/sf0.001"
+    daily = hourly.emitted(spark, ingest.run_hourly_dedup_stream(spark, path, replay_period_hours=24))
+    weekly = hourly.emitted(spark, ingest.run_hourly_dedup_stream(spark, path, replay_period_hours=168))
+    assert daily.count() == weekly.count()
+    assert daily.exceptAll(weekly).count() == 0

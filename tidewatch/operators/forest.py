@@ -159,19 +159,6 @@ def _grow_trees(x: np.ndarray, tree_of_row: np.ndarray, rngs: list, limit: int)
     return frame
 
 
-def _grow_tree(x: np.ndarray, limit: int, rng: np.random.RandomState) -> list[tuple]:
-    """Nodes of one isolation tree: ``(node_id, depth, feature, threshold, left,
-    right, leaf_size)`` with ids assigned breadth first and None for absent values."""
-    frame = _grow_trees(x, np.zeros(len(x), dtype=np.int64), [rng], limit).sort_values("node")
-    def val(v, cast):
-        return None if (isinstance(v, float) and np.isnan(v)) else cast(v)
-    return [
-        (int(r.node), int(r.depth), val(r.feature, int), val(r.threshold, float), val(r.left, int), val(r.right, int),
-         val(r.leaf_size, int))
-        for r in frame.itertuples()
-    ]
-
-
 TREES_PER_GROUP = 10
 _NODE_COLUMNS = ["tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child", "leaf_size"]
 

@@ -154,14 +154,15 @@ def hourly_ingest_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     return run_hourly_ingest(spark, data_dir, store, as_of)
 
 
-def run_hourly_dedup_stream(spark: SparkSession, data_dir: str) -> TableStore:
-    """Replay the landed topic as a file stream (one micro-batch per broker day) through
-    the de-duplicating stream with hour-level watermarks; returns its table store."""
+def run_hourly_dedup_stream(spark: SparkSession, data_dir: str, replay_period_hours: int = 168) -> TableStore:
+    """Replay the landed topic as a file stream (one micro-batch per ``replay_period_hours``
+    of broker time) through the de-duplicating stream with hour-level watermarks;
+    returns its table store. The result does not depend on the replay period."""
     from tidewatch.streaming import hourly
 
     store = new_run_store(spark, "dedup-stream")
     folder = store.path("replay")
-    hourly.stage_replay_files(inputs.event_messages(spark, data_dir), folder)
+    hourly.stage_replay_files(inputs.event_messages(spark, data_dir), folder, replay_period_hours)
     stream = st.read_message_stream(
         spark, folder, options={"recursiveFileLookup": "true"}, max_files_per_trigger=1
     )
