@@ -14,34 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def value_at_rank(values: DataFrame, rank: int, buckets: int = 4096, max_fetch: int = 20_000) -> float:
-    """The ``rank``-th smallest (0-based) of column ``x`` of ``values`` (no nulls)."""
+def values_at_ranks(
+    values: DataFrame, ranks: list[int], buckets: int = 4096, max_fetch: int = 20_000, n: int | None = None
+) -> list[float]:
+    """The values at the given 0-based ascending ``ranks`` of column ``x`` (no nulls).
+
+    Each pass aggregates the rows inside the current range into at most ``buckets``
+    equal-width buckets and keeps the buckets holding the wanted ranks; once the range
+    holds at most ``max_fetch`` rows they are fetched and indexed directly.
+    """
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    if rank < 0 or rank >= n:
-        raise ValueError(f"rank {rank} outside 0..{n - 1}")
+    lo, hi, total = bounds["lo"], bounds["hi"], bounds["n"] if n is None else n
+    first, last = min(ranks), max(ranks)
+    if first < 0 or last >= total:
+        raise ValueError(f"ranks {ranks} outside 0..{total - 1}")
     below = 0
+    size = total
     while True:
         if lo == hi:
-            return float(lo)
-        window = values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
-        size = window.count()
+            return [float(lo)] * len(ranks)
         if size <= max_fetch:
+            window = values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
             ordered = sorted(r["x"] for r in window.select("x").collect())
-            return float(ordered[rank - below])
+            return [float(ordered[r - below]) for r in ranks]
         width = (hi - lo) / buckets
         bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
         hist = (
-            window.groupBy(bucket.alias("b"))
+            values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
+            .groupBy(bucket.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
             .orderBy("b")
             .collect()
         )
+        cum, start_row, end_row, new_below = below, None, None, below
         for row in hist:
-            if rank - below < row["c"]:
-                lo, hi = row["lo"], row["hi"]
+            if start_row is None and first < cum + row["c"]:
+                start_row, new_below = row, cum
+            if last < cum + row["c"]:
+                end_row = row
                 break
-            below += row["c"]
+            cum += row["c"]
+        size = sum(r["c"] for r in hist if start_row["b"] <= r["b"] <= end_row["b"])
+        lo, hi, below = start_row["lo"], end_row["hi"], new_below
+
+
+def value_at_rank(values: DataFrame, rank: int, **kwargs) -> float:
+    """The ``rank``-th smallest (0-based) of column ``x`` of ``values`` (no nulls)."""
+    return values_at_ranks(values, [rank], **kwargs)[0]
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, **kwargs) -> float | None:
@@ -53,10 +72,7 @@ def exact_quantile(df: DataFrame, column: str, q: float, **kwargs) -> float | No
         return None
     pos = q * (n - 1)
     lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-    a = value_at_rank(values, lo_rank, **kwargs)
-    if hi_rank == lo_rank:
-        return a
-    b = value_at_rank(values, hi_rank, **kwargs)
+    a, b = values_at_ranks(values, [lo_rank, hi_rank], n=n, **kwargs)
     return a + (b - a) * (pos - lo_rank)
 
 
