@@ -39,7 +39,7 @@ WITH v AS (
     FROM n a JOIN n b ON a.d = b.d AND a.vec_id <> b.vec_id
 )
 SELECT vec_id, rank, neighbor_id, cosine
-FROM (SELECT *, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY cosine DESC, neighbor_id) AS INTEGER) AS rank
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY round(cosine, 12) DESC, neighbor_id) AS INTEGER) AS rank
       FROM pairs)
 WHERE rank <= 10
 """
@@ -128,7 +128,7 @@ def tfidf_index_and_search(spark: SparkSession, data_dir: str, query_text: str =
     q = F.array(*[F.lit(float(v)) for v in qvec])
     score = F.aggregate(F.zip_with("normalized_features", q, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     scored = stored.select("chunk_id", "doc_type", "source_doc", "chunk_index", "chunk_text", score.alias("score"))
-    ranked = vx.global_rank(scored, [F.col("score").desc(), *[F.col(c) for c in vx.CHUNK_KEYS]])
+    ranked = vx.global_rank(scored, [F.round("score", vx.RANK_DIGITS).desc(), *[F.col(c) for c in vx.CHUNK_KEYS]])
     out = ranked.select(F.lit(query_text).alias("query_text"), "rank", "chunk_id", "doc_type", "source_doc", "chunk_text", "score")
     store.overwrite(out, "tfidf_search_results")
     return store.read(spark, "tfidf_search_results")
@@ -156,7 +156,7 @@ def embed_chunks_and_search(spark: SparkSession, data_dir: str, query_text: str
     scored = stored.select(
         "chunk_id", "source_doc", "doc_type", "chunk_index", "chunk_text", _cosine_to("embedding", qvec).alias("cosine_similarity")
     )
-    ranked = vx.global_rank(scored, [F.col("cosine_similarity").desc(), *[F.col(c) for c in vx.CHUNK_KEYS]])
+    ranked = vx.global_rank(scored, [F.round("cosine_similarity", vx.RANK_DIGITS).desc(), *[F.col(c) for c in vx.CHUNK_KEYS]])
     out = ranked.select(
         F.lit(query_text).alias("query_text"), "rank", "chunk_id", "source_doc", "doc_type", "chunk_text", "cosine_similarity"
     )
