@@ -123,3 +123,72 @@ def test_metrics_on_empty_input_are_zero(spark):
 def test_validity_rate_rounds(spark, data_root):
     r = replies.reply_validity_rate(spark, f"{data_root}/sf0.01").first()
     assert r.validity_pct == round(r.valid_outputs * 100 / r.total_rows + 1e-12, 2)
+
+
+def _whole(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, str):
+        t = v.strip(WS)
+        return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return None
+
+
+def check_judge(raw):
+    """Plain-Python statement of the judgement contract; returns the parsed fields or None."""
+    try:
+        obj = json.loads(clean(raw), parse_constant=_reject)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    scores = [_whole(obj.get(k)) for k in ("relevance_score", "groundedness_score", "completeness_score")]
+    if any(s is None or not 1 <= s <= 5 for s in scores):
+        return None
+    if obj.get("hallucination_risk") not in ("low", "medium", "high"):
+        return None
+    h = obj.get("hallucination_detected")
+    if isinstance(h, str) and h.lower() in ("true", "false"):
+        h = h.lower() == "true"
+    if not isinstance(h, bool):
+        return None
+    if not isinstance(obj.get("evaluation_summary"), str) or not isinstance(obj.get("recommended_improvement"), str):
+        return None
+    from decimal import ROUND_HALF_UP, Decimal
+
+    overall = float((Decimal(sum(scores)) / Decimal(3)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    return scores, h, overall
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_judge_validation_matches_plain_python(spark, data_root, sf):
+    path = f"{data_root}/{sf}"
+    got = {r.request_id: r for r in replies.validate_judge_replies(spark, path).collect()}
+    rows = [r for r in pq.read_table(f"{path}/model_replies.parquet").to_pylist()
+            if r["task"] == "judgement" and r["status_code"] == 200]
+    assert len(got) == len(rows)
+    for r in rows:
+        want = check_judge(r["raw_response"])
+        g = got[r["request_id"]]
+        assert g.structured_output_valid == (want is not None), r["raw_response"]
+        if want is not None:
+            assert [g.relevance_score, g.groundedness_score, g.completeness_score] == want[0]
+            assert g.hallucination_detected == want[1] and g.overall_quality_score == want[2]
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_rag_validation_matches_plain_python(spark, data_root, sf):
+    path = f"{data_root}/{sf}"
+    got = {r.request_id: r for r in replies.validate_rag_replies(spark, path).collect()}
+    rows = [r for r in pq.read_table(f"{path}/model_replies.parquet").to_pylist()
+            if r["task"] == "rag_insight" and r["status_code"] == 200]
+    for r in rows:
+        want = check_insight(r["raw_response"], extra=("related_incident", "recommended_action", "source_document"))
+        g = got[r["request_id"]]
+        assert g.structured_output_valid == (want is not None), r["raw_response"]
+        if want is not None:
+            assert g.source_document == want["source_document"]
