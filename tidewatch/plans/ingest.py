@@ -222,19 +222,38 @@ def recent_or_fallback_slice(spark: SparkSession, data_dir: str, as_of: dt.datet
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in Bronze, Silver, the training feature set and the knowledge chunks."""
+    """Rows in Bronze, Silver, the training feature set and the knowledge chunks.
+
+    Bronze holds one row per landed record, so its count needs no decoding; Silver is
+    written once and the feature count is taken from it.
+    """
     from tidewatch.operators.reports import layer_counts
     from tidewatch.plans.knowledge import chunk_rows
+    from tidewatch.session import materialize
 
+    silver = materialize(silver_rows(spark, data_dir), "silver")
     return layer_counts(
         spark,
-        bronze=bronze_rows(spark, data_dir),
-        silver=silver_rows(spark, data_dir),
-        features=feature_rows(spark, data_dir),
+        bronze=inputs.event_messages(spark, data_dir),
+        silver=silver,
+        features=ev.event_features(silver),
         chunks=chunk_rows(spark, data_dir),
     )
 
 
+def silver_for_events(spark: SparkSession, data_dir: str, ids: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Silver rows of the given event ids only.
+
+    Only those ids' records are aggregated: the decoded records are semi-joined to the
+    ids first, broadcasting the id list when its counted size allows and shuffling
+    otherwise. The newest version of an id depends only on that id's records, so the
+    rows equal the matching rows of full Silver.
+    """
+    wanted = ids.select("event_id").where(F.col("event_id").isNotNull()).distinct()
+    side = F.broadcast(wanted) if wanted.count() <= broadcast_limit else wanted
+    return ev.silver_from_bronze(bronze_rows(spark, data_dir).join(side, "event_id", "left_semi"))
+
+
 def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event-type spellings with their message counts and whether they are lost."""
     return ev.event_type_variants(parsed_messages(spark, data_dir))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import review as rv
-from tidewatch.plans.ingest import DEFAULT_AS_OF, silver_rows
+from tidewatch.plans.ingest import DEFAULT_AS_OF, silver_for_events
 from tidewatch.plans.replies import rag_rows
-from tidewatch.session import new_run_store
+from tidewatch.session import materialize, new_run_store
 from tidewatch.sources import inputs
 from tidewatch.sources.tables import TableStore
 
@@ -35,9 +35,8 @@ DEFAULT_REVIEWER = "ops_reviewer"
 
 def explained_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated grounded explanations joined to their Silver events."""
-    replies = rag_rows(spark, data_dir).withColumnRenamed("responded_at", "enrichment_ts")
-    silver = silver_rows(spark, data_dir)
-    return replies.join(silver, "event_id")
+    replies = materialize(rag_rows(spark, data_dir).withColumnRenamed("responded_at", "enrichment_ts"), "replies")
+    return replies.join(silver_for_events(spark, data_dir, replies), "event_id")
 
 
 def build_queue(spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
