@@ -98,3 +98,35 @@ def test_trees_do_not_depend_on_their_block():
         a = together[together["tree"] == t].drop(columns="tree").sort_values("node").reset_index(drop=True)
         b = alone.drop(columns="tree").sort_values("node").reset_index(drop=True)
         pd.testing.assert_frame_equal(a, b)
+
+
+def test_grouped_ranks_match_numpy(spark):
+    from tidewatch.operators.stats import grouped_values_at_ranks
+
+    rng = np.random.RandomState(4)
+    rows, ranks, want = [], [], {}
+    for g in range(4):
+        xs = np.round(rng.normal(g, 1, 3000 + 500 * g), 3)
+        rows += [(g, float(x)) for x in xs]
+        srt = np.sort(xs)
+        for r in (0, 299, 300, len(xs) - 1):
+            ranks.append((g, r))
+            want[(g, r)] = float(srt[r])
+    values = spark.createDataFrame(rows, "g int, x double")
+    got = grouped_values_at_ranks(values, "g", spark.createDataFrame(ranks, "g int, rank long"), buckets=16, max_window=200)
+    assert {(r.g, r.rank): r.x for r in got.collect()} == want
+
+
+def test_day_offsets_agree_between_methods(spark):
+    import datetime as dt
+
+    from tidewatch.plans.anomaly import day_offsets
+
+    rng = np.random.RandomState(8)
+    rows = [(dt.date(2026, 11, 1 + g), float(x)) for g in range(3) for x in rng.normal(-0.5, 0.05, 2000 + 300 * g)]
+    raw = spark.createDataFrame(rows, "run_date date, raw double")
+    sizes = {r.run_date: r.n for r in raw.groupBy("run_date").agg(F.count("*").alias("n")).collect()}
+    exact = {r.run_date: r.offset for r in day_offsets(raw, sizes, 0.1).collect()}
+    searched = {r.run_date: r.offset for r in day_offsets(raw, sizes, 0.1, exact_group_limit=0).collect()}
+    for d in sizes:
+        assert math.isclose(exact[d], searched[d], rel_tol=0, abs_tol=1e-12)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,3 +92,68 @@ def top_rows(df: DataFrame, n: int, key: str, tie_order: list, small: int = 1000
         return df.orderBy(*order).limit(n)
     cutoff = value_at_rank(values, total - n)
     return df.where(F.col(key).cast("double") >= F.lit(cutoff)).orderBy(*order).limit(n)
+
+
+def grouped_values_at_ranks(
+    values: DataFrame, group: str, ranks: DataFrame, buckets: int = 256, max_window: int = 20_000
+) -> DataFrame:
+    """Per group, the values at given 0-based ascending ranks of column ``x``.
+
+    ``ranks`` holds ``(group, rank)`` rows. All groups narrow together: each pass is
+    one aggregation of the rows still inside their group's window into ``buckets``
+    buckets; the bucket holding each wanted rank is picked in Spark with a running
+    count, so only one bounds row per group and rank reaches the driver. Once a window
+    holds at most ``max_window`` rows, the ranks are read off with a window function
+    inside that group. Returns ``(group, rank, x)``.
+    """
+    spark = values.sparkSession
+    bounds = values.groupBy(group).agg(
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("size")
+    )
+    state = ranks.join(bounds, group).select(group, "rank", "lo", "hi", "size", F.lit(0).cast("long").alias("below"))
+    state = state.collect()
+    done: list[tuple] = []
+    while True:
+        active = [r for r in state if r["size"] > max_window and r["lo"] != r["hi"]]
+        for r in state:
+            if r["lo"] == r["hi"]:
+                done.append((r[group], r["rank"], float(r["lo"])))
+        small = [r for r in state if r["size"] <= max_window and r["lo"] != r["hi"]]
+        if small:
+            win = spark.createDataFrame(
+                [(r[group], r["rank"], float(r["lo"]), float(r["hi"]), int(r["below"])) for r in small],
+                f"{group} {values.schema[group].dataType.simpleString()}, rank long, lo double, hi double, below long",
+            )
+            inside = values.join(F.broadcast(win.select(group, "lo", "hi").distinct()), group).where(
+                (F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))
+            )
+            pos = inside.withColumn(
+                "_pos", F.row_number().over(Window.partitionBy(group, "lo", "hi").orderBy("x")) - 1
+            )
+            hits = pos.join(F.broadcast(win), [group, "lo", "hi"]).where(F.col("_pos") == F.col("rank") - F.col("below"))
+            done.extend((r[group], r["rank"], float(r["x"])) for r in hits.select(group, "rank", "x").collect())
+        if not active:
+            break
+        spec = spark.createDataFrame(
+            [(r[group], r["rank"], float(r["lo"]), float(r["hi"]), int(r["below"])) for r in active],
+            f"{group} {values.schema[group].dataType.simpleString()}, rank long, lo double, hi double, below long",
+        )
+        windows = spec.select(group, "lo", "hi").distinct()
+        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
+        b = F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
+        hist = (
+            values.join(F.broadcast(windows), group)
+            .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+            .groupBy(group, "lo", "hi", b.alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("blo"), F.max("x").alias("bhi"))
+        )
+        running = Window.partitionBy(group, "lo", "hi").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("before", F.coalesce(F.sum("c").over(running), F.lit(0)))
+        chosen = spec.join(hist, [group, "lo", "hi"]).where(
+            (F.col("rank") - F.col("below") >= F.col("before")) & (F.col("rank") - F.col("below") < F.col("before") + F.col("c"))
+        )
+        state = chosen.select(
+            group, "rank", F.col("blo").alias("lo"), F.col("bhi").alias("hi"), F.col("c").alias("size"),
+            (F.col("below") + F.col("before")).alias("below"),
+        ).collect()
+    return spark.createDataFrame(done, f"{group} {values.schema[group].dataType.simpleString()}, rank long, x double")

@@ -211,28 +211,34 @@ def day_offsets(raw: DataFrame, sizes: dict, q: float, exact_group_limit: int =
     """Per day, the interpolated ``q`` quantile of ``raw``.
 
     Days of at most ``exact_group_limit`` rows use Spark's exact ``percentile``
-    aggregate, which buffers one day's values in one task; larger days use the
-    histogram search of :func:`exact_quantile`, which never gathers a day in one place.
+    aggregate, which buffers one day's values in one task. Larger days are narrowed
+    together by the grouped histogram search, which never gathers a day in one place
+    and runs a fixed number of passes however many days there are.
     """
-    from tidewatch.operators.stats import exact_quantile
+    import math as _math
+
+    from tidewatch.operators.stats import grouped_values_at_ranks
 
     spark = raw.sparkSession
     small = [d for d, n in sizes.items() if n <= exact_group_limit]
-    large = [d for d, n in sizes.items() if n > exact_group_limit]
+    large = {d: n for d, n in sizes.items() if n > exact_group_limit}
     parts = []
     if small:
         parts.append(
-            raw.where(F.col("run_date").isin(small))
-            .groupBy("run_date")
-            .agg(F.percentile("raw", q).alias("offset"))
+            raw.where(F.col("run_date").isin(small)).groupBy("run_date").agg(F.percentile("raw", q).alias("offset"))
         )
     if large:
-        parts.append(
-            spark.createDataFrame(
-                [(d, float(exact_quantile(raw.where(F.col("run_date") == F.lit(d)), "raw", q))) for d in large],
-                "run_date date, offset double",
-            )
-        )
+        wanted, weights = [], {}
+        for d, n in large.items():
+            pos = q * (n - 1)
+            lo, hi = _math.floor(pos), _math.ceil(pos)
+            wanted += [(d, lo), (d, hi)]
+            weights[d] = (lo, hi, pos - lo)
+        values = raw.where(F.col("run_date").isin(list(large))).select("run_date", F.col("raw").alias("x"))
+        found = grouped_values_at_ranks(values, "run_date", spark.createDataFrame(wanted, "run_date date, rank long"))
+        at = {(r["run_date"], r["rank"]): r["x"] for r in found.collect()}
+        rows = [(d, at[(d, lo)] + (at[(d, hi)] - at[(d, lo)]) * frac) for d, (lo, hi, frac) in weights.items()]
+        parts.append(spark.createDataFrame(rows, "run_date date, offset double"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
