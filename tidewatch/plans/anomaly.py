@@ -201,7 +201,7 @@ def daily_refit_backfill(
         "run_date", "event_id", "value", "timestamp_unix", "anomaly_score",
         F.when(F.col("anomaly_score") < 0, -1).otherwise(1).cast("int").alias("anomaly_flag"),
     )
-    store.overwrite(out, "gold_daily_refit", partition_by=["run_date"])
+    store.overwrite(out, "gold_daily_refit")
     return store.read(spark, "gold_daily_refit").select(
         "run_date", "event_id", "value", "timestamp_unix", "anomaly_score", "anomaly_flag"
     )
