@@ -225,28 +225,27 @@ def drop_counts(parsed: DataFrame, types: Sequence[str] = TRACKED_EVENT_TYPES) -
     )
 
 
-def distinct_records(messages: DataFrame, columns: Sequence[str] = ("message_value", "kafka_ts")) -> DataFrame:
+def distinct_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per (topic, partition, offset) with its number of landed copies.
 
-    Rows sharing the three keys are copies of one record, so any copy's columns serve.
+    Rows sharing the three keys are copies of one record, so any copy's ``columns``
+    serve. Callers pass small derived columns (a payload digest, decoded fields) so the
+    shuffle never carries payload bytes.
     """
-    return messages.groupBy("topic", "kafka_partition", "kafka_offset").agg(
+    return rows.groupBy("topic", "kafka_partition", "kafka_offset").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in columns]
     )
 
 
 def duplicate_report(messages: DataFrame) -> DataFrame:
     """Per topic: re-delivered rows, resent payloads and repeated event ids."""
-    records = decode_events(
-        distinct_records(messages, ["message_value"]).select(
-            "topic", "copies", "message_value", F.sha2(F.col("message_value"), 256).alias("payload_digest")
-        ),
-        keep=("topic", "copies", "payload_digest"),
-    ).select("topic", "copies", "payload_digest", "event_id")
-    # One small row per record, read by three aggregations: write it once.
     from tidewatch.session import materialize
 
-    records = materialize(records, "distinct-records")
+    keys = ("topic", "kafka_partition", "kafka_offset")
+    digested = messages.select(*keys, "message_value", F.unhex(F.sha2(F.col("message_value"), 256)).alias("payload_digest"))
+    decoded = decode_events(digested, keep=(*keys, "payload_digest")).select(*keys, "payload_digest", "event_id")
+    # One small row per record, read by three aggregations: write it once.
+    records = materialize(distinct_records(decoded, ["payload_digest", "event_id"]), "distinct-records")
     base = records.groupBy("topic").agg(
         F.sum("copies").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_records"),
@@ -292,18 +291,19 @@ def duplicate_report(messages: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(messages: DataFrame) -> DataFrame:
-    """Per UTC broker day: how far event time trails broker time, in seconds."""
+    """Per UTC broker day: how far event time trails broker time, in seconds.
+
+    Records are decoded before copies are collapsed, so the shuffle carries only the
+    record keys and two timestamps.
+    """
     from tidewatch.functions.parsing import utc_date
 
-    records = distinct_records(messages, ["message_value", "kafka_ts"])
+    keys = ("topic", "kafka_partition", "kafka_offset")
+    decoded = decode_events(messages, keep=(*keys, "kafka_ts")).select(*keys, "kafka_ts", F.col("timestamp").alias("ts"))
+    records = distinct_records(decoded, ["kafka_ts", "ts"]).where(F.col("ts").isNotNull())
     lag = ((F.unix_micros("kafka_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)).alias("lag")
-    timed = (
-        decode_events(records, keep=("kafka_ts",))
-        .select("kafka_ts", F.col("timestamp").alias("ts"))
-        .where(F.col("ts").isNotNull())
-    )
     return (
-        timed.select(utc_date(F.col("kafka_ts")).alias("broker_date"), lag)
+        records.select(utc_date(F.col("kafka_ts")).alias("broker_date"), lag)
         .groupBy("broker_date")
         .agg(
             F.count(F.lit(1)).alias("records"),
