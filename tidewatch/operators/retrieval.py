@@ -90,13 +90,21 @@ def assemble_context(first_chunks: DataFrame, sets: DataFrame, limit: int = 3) -
 
 def fixed_term_context(chunks: DataFrame, term: str = "click", limit: int = 3) -> DataFrame:
     """The first ``limit`` chunks (by source_doc, doc_type, chunk_index) whose
-    lower-cased text contains ``term``, as one context; no per-document limit."""
-    spark = chunks.sparkSession
-    hits = chunks.where(F.lower(F.col("chunk_text")).contains(F.lit(term))).withColumn("term", F.lit(term))
-    found = _blocks(hits, ["term"], limit)
-    base = spark.createDataFrame([(term,)], "term string")
-    return base.join(found, "term", "left").select(
-        "term", F.coalesce("context", F.lit("")).alias("context"), F.coalesce("chunks_used", F.lit(0)).cast("int").alias("chunks_used")
+    lower-cased text contains ``term``, as one context; no per-document limit.
+
+    A bounded top-``limit`` followed by a global aggregation: exactly one row, with
+    the empty context when nothing matches.
+    """
+    order = ["source_doc", "doc_type", "chunk_index"]
+    hits = chunks.where(F.lower(F.col("chunk_text")).contains(F.lit(term)))
+    top = hits.orderBy(*order).limit(limit).select(
+        *order, F.concat(F.lit("Source: "), F.col("source_doc"), F.lit("\n"), F.col("chunk_text")).alias("b")
+    )
+    gathered = top.agg(F.sort_array(F.collect_list(F.struct(*order, "b"))).alias("bs"))
+    return gathered.select(
+        F.lit(term).alias("term"),
+        F.array_join(F.transform("bs", lambda x: x["b"]), "\n\n").alias("context"),
+        F.size("bs").cast("int").alias("chunks_used"),
     )
 
 
