@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidewatch.operators import events as ev

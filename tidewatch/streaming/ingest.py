@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.parsing import utc_hour_index
-from tidewatch.operators.events import cleanse_events, decode_events, latest_per_event
+from tidewatch.operators.events import cleanse_events, decode_events
 from tidewatch.schemas import EVENT_FIELDS, EVENT_MESSAGES
 
 
