@@ -81,3 +81,22 @@ def test_hourly_dedup_stream_ignores_batch_size(spark, data_root):
     weekly = hourly.emitted(spark, ingest.run_hourly_dedup_stream(spark, path, replay_period_hours=168))
     assert daily.count() == weekly.count()
     assert daily.exceptAll(weekly).count() == 0
+
+
+def test_hourly_job_is_independent_of_how_messages_arrive(spark, data_root, scratch):
+    from tidewatch.plans import ingest
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/event_messages.parquet")
+    landing = f"{scratch}/landing"
+    store = TableStore(f"{scratch}/tables")
+    as_of = dt.datetime(2026, 12, 1, tzinfo=UTC)
+    messages.where(F.col("kafka_offset") % 3 == 0).write.parquet(f"{landing}/event_messages.parquet/part=1")
+    first = ingest.run_hourly_ingest(spark, landing, store, as_of).count()
+    messages.where(F.col("kafka_offset") % 3 != 0).write.parquet(f"{landing}/event_messages.parquet/part=2")
+    ingest.run_hourly_ingest(spark, landing, store, as_of)
+    ingest.run_hourly_ingest(spark, landing, store, as_of)  # nothing new: same Silver, one more monitor row
+    silver = ingest.read_silver(spark, store)
+    whole = ev.silver_from_bronze(ev.parse_events(messages).select(*ev.EVENT_FIELDS))
+    assert 0 < first <= silver.count() == whole.count()
+    assert silver.exceptAll(whole).count() == 0 and whole.exceptAll(silver).count() == 0
+    assert store.read(spark, "monitor_logs").count() == 3

@@ -50,7 +50,7 @@ def land_bronze(spark: SparkSession, data_dir: str, store: TableStore, tap: bool
 
     The side output lands the rows with a non-null value in ``bronze_tap``.
     """
-    stream = st.read_message_stream(spark, data_dir, options={"pathGlobFilter": "event_messages.parquet"})
+    stream = st.read_message_stream(spark, inputs.table_path(data_dir, "event_messages"))
     query = st.land_decoded(
         stream,
         store.path("bronze_events"),
