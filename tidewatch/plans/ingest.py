@@ -50,7 +50,8 @@ def land_bronze(spark: SparkSession, data_dir: str, store: TableStore, tap: bool
 
     The side output lands the rows with a non-null value in ``bronze_tap``.
     """
-    stream = st.read_message_stream(spark, inputs.table_path(data_dir, "event_messages"))
+    folder, options = inputs.stream_location(spark, data_dir, "event_messages")
+    stream = st.read_message_stream(spark, folder, options=options)
     query = st.land_decoded(
         stream,
         store.path("bronze_events"),

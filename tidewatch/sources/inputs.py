@@ -14,6 +14,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Folder and options for reading an input as a file stream.
+
+    A dataset stored as a folder of files is streamed from that folder; a dataset
+    stored as one file is streamed from its parent folder, filtered to that file name
+    (the file source only streams folders).
+    """
+    path = table_path(data_dir, name)
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is not None:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+            return path, {}
+    return data_dir.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_thin_input(spark.read.parquet(table_path(data_dir, name)), SPREAD_KEYS.get(name))
 
