@@ -219,6 +219,9 @@ def smallest_hash_rows(keyed: DataFrame, params: DataFrame, group_cols: list[str
         w = Window.partitionBy(*group_cols).orderBy("h", *tie_cols)
         ranked = cand.select("*", (F.row_number().over(w) - 1).alias("pos")).where(F.col("pos") < F.col("take"))
         ranked = materialize(ranked)
+        if params.where(F.col("take") * 2 + 64 < F.col("n") / F.lit(boost)).isEmpty():
+            # Every group kept all of its rows, so none can fall short.
+            return ranked.drop("take", "p")
         got = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("got"))
         short = params.join(got, group_cols, "left").where(F.coalesce(F.col("got"), F.lit(0)) < F.col("take")).count()
         if short == 0:

@@ -59,16 +59,21 @@ def dedup_batch(store: TableStore, delay: dt.timedelta = dt.timedelta(minutes=5)
     """``foreachBatch`` body: emit new pairs of a batch of landed records.
 
     Appends the emitted rows to ``dedup_emitted`` and the new state to the state
-    tables, each under the batch id.
+    tables, each under the batch id. The largest event time of the last batch is also
+    remembered in memory; after a restart it is read back from the state table.
     """
+    last_mark: dict[int, object] = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = cleanse_events(decode_events(batch, keep=("kafka_ts",)), keep=("kafka_ts",)).select(
             utc_hour_index(F.col("kafka_ts")).alias("hour"), *EVENT_FIELDS
         )
-        marks = _previous(spark, store, MARKS, batch_id)
-        carried = None if marks is None else marks.first()["max_ts"]
+        if batch_id - 1 in last_mark:
+            carried = last_mark[batch_id - 1]
+        else:
+            marks = _previous(spark, store, MARKS, batch_id)
+            carried = None if marks is None else marks.first()["max_ts"]
         hours = rows.groupBy("hour").agg(F.max("timestamp").alias("max_ts"))
         earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.max("max_ts").over(earlier)
@@ -95,6 +100,8 @@ def dedup_batch(store: TableStore, delay: dt.timedelta = dt.timedelta(minutes=5)
         store.overwrite(
             spark.createDataFrame([(top,)], "max_ts timestamp"), f"{MARKS}/batch_id={batch_id}"
         )
+        last_mark.clear()
+        last_mark[batch_id] = top
 
     return process
 
