@@ -130,3 +130,18 @@ def test_day_offsets_agree_between_methods(spark):
     searched = {r.run_date: r.offset for r in day_offsets(raw, sizes, 0.1, exact_group_limit=0).collect()}
     for d in sizes:
         assert math.isclose(exact[d], searched[d], rel_tol=0, abs_tol=1e-12)
+
+
+def test_quantile_edge_cases(spark):
+    from tidewatch.operators.stats import exact_quantile, top_rows, values_at_ranks
+
+    const = spark.createDataFrame([(2.5,)] * 500, "x double")
+    assert exact_quantile(const, "x", 0.1) == 2.5
+    ties = spark.createDataFrame([(float(i % 3),) for i in range(3001)], "x double")
+    xs = np.sort(np.array([float(i % 3) for i in range(3001)]))
+    assert values_at_ranks(ties, [0, 1000, 1001, 3000], buckets=2, max_fetch=10) == [xs[0], xs[1000], xs[1001], xs[3000]]
+    assert exact_quantile(spark.createDataFrame([(None,)], "x double"), "x", 0.5) is None
+    one = spark.createDataFrame([(7.0,)], "x double")
+    assert exact_quantile(one, "x", 0.1) == 7.0
+    small = spark.createDataFrame([("a", 1), ("b", 2)], "id string, k long")
+    assert [r.id for r in top_rows(small, 5, "k", [F.col("id")], small=0).collect()] == ["b", "a"]
