@@ -145,3 +145,11 @@ def test_quantile_edge_cases(spark):
     assert exact_quantile(one, "x", 0.1) == 7.0
     small = spark.createDataFrame([("a", 1), ("b", 2)], "id string, k long")
     assert [r.id for r in top_rows(small, 5, "k", [F.col("id")], small=0).collect()] == ["b", "a"]
+
+
+def test_quantile_between_two_heavily_tied_values(spark):
+    half = spark.range(60_000).selectExpr("CAST(id % 2 AS DOUBLE) AS x")
+    assert exact_quantile(half, "x", 0.5) == 0.5
+    far = spark.range(50_000).selectExpr("CASE WHEN id % 10 = 0 THEN -1e9D ELSE id % 3 END AS x")
+    xs = sorted(-1e9 if i % 10 == 0 else float(i % 3) for i in range(50_000))
+    assert exact_quantile(far, "x", 0.1) == pytest.approx(np.quantile(xs, 0.1), rel=1e-12)

@@ -19,43 +19,52 @@ def values_at_ranks(
 ) -> list[float]:
     """The values at the given 0-based ascending ``ranks`` of column ``x`` (no nulls).
 
-    Each pass aggregates the rows inside the current range into at most ``buckets``
-    equal-width buckets and keeps the buckets holding the wanted ranks; once the range
-    holds at most ``max_fetch`` rows they are fetched and indexed directly.
+    Each pass aggregates the rows of one window into at most ``buckets`` equal-width
+    buckets. A rank that falls on the first or last row of its bucket is that bucket's
+    smallest or largest value; every other rank is looked for again inside its own
+    bucket, so heavily tied values far apart cannot keep a window open. A window of at
+    most ``max_fetch`` rows is fetched and indexed directly.
     """
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, total = bounds["lo"], bounds["hi"], bounds["n"] if n is None else n
-    first, last = min(ranks), max(ranks)
-    if first < 0 or last >= total:
+    total = bounds["n"] if n is None else n
+    if min(ranks) < 0 or max(ranks) >= total:
         raise ValueError(f"ranks {ranks} outside 0..{total - 1}")
-    below = 0
-    size = total
-    while True:
+    found: dict[int, float] = {}
+    windows = [(bounds["lo"], bounds["hi"], 0, total, sorted(set(ranks)))]
+    while windows:
+        lo, hi, below, size, wanted = windows.pop()
+        inside = values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
         if lo == hi:
-            return [float(lo)] * len(ranks)
+            found.update((r, float(lo)) for r in wanted)
+            continue
         if size <= max_fetch:
-            window = values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
-            ordered = sorted(r["x"] for r in window.select("x").collect())
-            return [float(ordered[r - below]) for r in ranks]
-        width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+            ordered = sorted(r["x"] for r in inside.select("x").collect())
+            found.update((r, float(ordered[r - below])) for r in wanted)
+            continue
+        width = hi / buckets - lo / buckets
+        # A span too narrow to divide holds few distinct values: each is its own bucket.
+        position = F.floor(F.col("x") / F.lit(width) - F.lit(lo / width)) if width > 1e-300 else F.col("x")
         hist = (
-            values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
-            .groupBy(bucket.alias("b"))
+            inside.groupBy(position.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .orderBy("b")
+            .orderBy("lo")
             .collect()
         )
-        cum, start_row, end_row, new_below = below, None, None, below
+        if len(hist) == 1:  # rounding put both ends into one bucket: split at the value itself
+            hist = (
+                inside.groupBy((F.col("x") > F.lit(lo)).alias("b"))
+                .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+                .orderBy("lo")
+                .collect()
+            )
         for row in hist:
-            if start_row is None and first < cum + row["c"]:
-                start_row, new_below = row, cum
-            if last < cum + row["c"]:
-                end_row = row
-                break
-            cum += row["c"]
-        size = sum(r["c"] for r in hist if start_row["b"] <= r["b"] <= end_row["b"])
-        lo, hi, below = start_row["lo"], end_row["hi"], new_below
+            own = [r for r in wanted if below <= r < below + row["c"]]
+            found.update((r, float(row["lo"])) for r in own if r == below)
+            found.update((r, float(row["hi"])) for r in own if r == below + row["c"] - 1)
+            if rest := [r for r in own if r not in found]:
+                windows.append((row["lo"], row["hi"], below, row["c"], rest))
+            below += row["c"]
+    return [found[r] for r in ranks]
 
 
 def value_at_rank(values: DataFrame, rank: int, **kwargs) -> float:
