@@ -64,32 +64,29 @@ def level_windows(hashes: np.ndarray, owner: np.ndarray, lengths: list[int], fil
     return at, windows
 
 
-def repeated_windows(docs: DataFrame, words: int = 13) -> tuple[list[int], list[np.ndarray]] | None:
-    """Filters that tell which windows may be repeated at every length below ``words``;
-    None as soon as no window survives. ``docs``: ``doc_id`` (long), ``text``."""
-    lengths, filters = doubling_lengths(words), []
-    spark = docs.sparkSession
-    for _ in lengths[:-1]:
-        shared = spark.sparkContext.broadcast(list(filters))
-
-        def count(batches):
-            for batch in batches:
-                texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
-                for a, b in ta.blocks(texts):
-                    hashes, owner, *_ = ta.words_of(texts[a:b], "word")
-                    at, windows = level_windows(hashes, owner, lengths, shared.value, False)
-                    order = np.argsort(windows)
-                    windows, doc = windows[order], ids[a:b][owner[at[order]]]
-                    if len(windows):
-                        cut = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
-                        yield pd.DataFrame({"h": windows[cut].view(np.int64), "low": np.minimum.reduceat(doc, cut), "high": np.maximum.reduceat(doc, cut)})
-
-        seen = docs.mapInPandas(count, "h long, low long, high long").groupBy("h").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        bitmap = hash_bitmap(seen.where("low < high"), "h")
-        if not bitmap.any():
-            return None
-        filters.append(bitmap)
-    return lengths, filters
+def first_documents(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) -> DataFrame:
+    """The hash ``h`` of every window of the level ``len(filters)`` that starts in more than
+    one document, with the smallest ``doc_id``. ``docs``: ``doc_id`` (long), ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    final = len(filters) == len(lengths) - 1
+
+    def count(batches):
+        for batch in batches:
+            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            for a, b in ta.blocks(texts):
+                hashes, owner, *_ = ta.words_of(texts[a:b], "word")
+                at, windows = level_windows(hashes, owner, lengths, shared.value, final)
+                if not len(windows):
+                    continue
+                order = np.argsort(windows)
+                windows, doc = windows[order].view(np.int64), ids[a:b][owner[at[order]]]
+                cut = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
+                low, high = np.minimum.reduceat(doc, cut), np.maximum.reduceat(doc, cut)
+                more = low < high  # one row a window, a second one only where documents differ
+                yield pd.DataFrame({"h": np.concatenate([windows[cut], windows[cut][more]]), "doc": np.concatenate([low, high[more]])})
+
+    seen = docs.mapInPandas(count, "h long, doc long").groupBy("h").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    return seen.where("first < last").drop("last")
 
 
 def repeated_starts(docs: DataFrame, words: int = 13) -> DataFrame:
@@ -100,10 +97,11 @@ def repeated_starts(docs: DataFrame, words: int = 13) -> DataFrame:
     ship_package(spark)
     schema = "h long, doc_id long, text_key long, pos int"
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = repeated_windows(known, words)
-    if found is None:
-        return spark.createDataFrame([], "doc_id long, text_key long, starts array<int>")
-    lengths, filters = found
+    lengths, filters = doubling_lengths(words), []
+    for _ in lengths[:-1]:
+        filters.append(hash_bitmap(first_documents(known, lengths, filters), "h"))
+        if not filters[-1].any():
+            return spark.createDataFrame([], "doc_id long, text_key long, starts array<int>")
     shared = spark.sparkContext.broadcast(filters)
 
     def windows(batches):
@@ -116,9 +114,8 @@ def repeated_starts(docs: DataFrame, words: int = 13) -> DataFrame:
                     doc = owner[at]
                     yield pd.DataFrame({"h": h.view(np.int64), "doc_id": ids[a:b][doc], "text_key": keys[a:b][doc], "pos": (at - first[doc]).astype(np.int32)})
 
-    candidates = materialize(known.withColumn("text_key", F.xxhash64("text")).mapInPandas(windows, schema), "repeated-windows")
-    first = candidates.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return candidates.join(first, "h").where("first < doc_id").groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("starts"))
+    candidates = known.withColumn("text_key", F.xxhash64("text")).mapInPandas(windows, schema)
+    return candidates.join(first_documents(known, lengths, filters), "h").where("first < doc_id").groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, words: int = 13) -> DataFrame:
@@ -126,9 +123,18 @@ def without_repeats(docs: DataFrame, words: int = 13) -> DataFrame:
     one space) beside ``doc_id``. Words are runs of anything but ASCII white space. A word
     goes if a repeated window covers it. Null texts have no words; documents without id
     keep all of theirs and make no other document lose any."""
-    starts = repeated_starts(docs, words).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "starts")
-    rows = docs.select("doc_id", "text")
-    joined = rows.join(starts, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left").select("doc_id", "text", "starts")
+    starts = materialize(repeated_starts(docs, words), "repeated-starts").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "starts")
+    # Only texts that may lose words meet their starts in a join; a fixed-size bitmap tells.
+    row_hash = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    touched = docs.sparkSession.sparkContext.broadcast(hash_bitmap(starts.select(F.xxhash64("_id", "_key").alias("h")), "h"))
+
+    @F.pandas_udf("boolean")
+    def may_lose(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(touched.value, hashes.to_numpy(np.int64)))
+
+    rows = docs.select("doc_id", "text", may_lose.asNondeterministic()(row_hash).alias("touched"))
+    met = rows.where("touched").join(starts, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    joined = met.select("doc_id", "text", "starts").union(rows.where("NOT touched").select("doc_id", "text", F.lit(None).cast("array<int>")))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
