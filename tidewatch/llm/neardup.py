@@ -62,40 +62,41 @@ def shingles_of(texts: list[str], width: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
-def edit_distances(pairs: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarray, lanes: int = 1 << 16) -> np.ndarray:
-    """Edit distance of each pair of sequences, or one more than its limit if above it.
+def within_distance(pairs: list[tuple[np.ndarray, np.ndarray]], limits: np.ndarray, lanes: int = 1 << 16) -> np.ndarray:
+    """Whether the edit distance of each pair of sequences is at most its limit.
 
     Elements that only one side has bound the distance from below and settle most unlike
-    pairs. For the others the band around the diagonal starts narrow and widens until it
-    holds the distance; pairs of like length are aligned side by side in one array."""
-    out = limits + 1
-    left = []
+    pairs. A narrow band around the diagonal gives an upper bound, which settles most like
+    ones. The rest gets the band that no alignment within the limit can leave. Pairs of like
+    length are aligned side by side in one array."""
+    out, left, wide = np.zeros(len(pairs), bool), [], []
+    apart = np.array([abs(len(a) - len(b)) for a, b in pairs], int)
     for i, (a, b) in enumerate(pairs):
         if len(a) == len(b) and (a == b).all():
-            out[i] = 0
-        elif abs(len(a) - len(b)) <= limits[i]:
+            out[i] = True
+        elif apart[i] <= limits[i]:
             both = np.sort(np.concatenate([labelled(a), labelled(b)]))
             if max(len(a), len(b)) - (both[1:] == both[:-1]).sum() <= limits[i]:
                 left.append(i)
-    band = 8
-    while left:
+    # Leaving the band takes one more insertion than its width, and as many back.
+    needed = (limits + apart) // 2 + 1
+    for narrow in (True, False):
         left.sort(key=lambda i: len(pairs[i][0]))
-        again, start = [], 0
+        start = 0
         while start < len(left):
+            band = 8 if narrow else int(needed[left[start]])
             group = left[start : start + max(1, lanes // (2 * band + 1))]
             start += len(group)
-            distance = _banded([pairs[i] for i in group], band)
-            for i, d in zip(group, distance.tolist()):
-                if d <= band:
-                    out[i] = min(d, limits[i] + 1)
-                elif band < limits[i]:
-                    again.append(i)
-        left, band = again, band * 4
+            band = 8 if narrow else int(needed[group].max())
+            near = _banded([pairs[i] for i in group], band) <= limits[group]
+            out[np.array(group)[near]] = True
+            wide += [i for i, ok in zip(group, near) if not ok and needed[i] > band]
+        left, wide = wide, []
     return out
 
 
 def _banded(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray:
-    """Distances that are right where they do not exceed ``band``. Column ``k`` of the state
+    """Lengths of the best alignments that stay within ``band`` of the diagonal. Column ``k`` of the state
     stands for the cell ``k - band`` right of the diagonal."""
     n = np.array([len(a) for a, _ in pairs])
     m = np.array([len(b) for _, b in pairs])
@@ -115,7 +116,8 @@ def _banded(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray
         if i:
             change = state + (b[:, i - 1 : i + 2 * band] != a[:, i - 1 : i])
             change[:, :-1] = np.minimum(change[:, :-1], state[:, 1:] + 1)
-            change[:, k + i < 0] = far
+            if i < band:
+                change[:, : band - i] = far
             state = np.minimum.accumulate(change - k, axis=1) + k
         done = np.flatnonzero((n == i) & inside)
         out[done] = state[done, m[done] - i + band]
@@ -171,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
                 part = batch.iloc[start : start + 1000]
                 both = [tuple(np.frombuffer(side, np.uint32).astype(np.uint64) for side in pair) for pair in zip(part["x"], part["y"])]
                 limits = np.array([int((1 - similarity) * max(len(x), len(y)) + 1e-9) for x, y in both])
-                yield part.loc[edit_distances(both, limits) <= limits, ["a", "b"]]
+                yield part.loc[within_distance(both, limits), ["a", "b"]]
 
     sides = pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("x")), "a").join(runs.select(F.col("node").alias("b"), F.col("runs").alias("y")), "b")
     # Aligning costs far more than its input's size suggests, so tasks get a number of pairs.

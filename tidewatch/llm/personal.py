@@ -214,7 +214,10 @@ def train_field(docs: DataFrame, text: str = "text", key: str = "doc_id", about:
         for batch in batches:
             texts = batch["text"].tolist()
             p = collect_pieces(texts, [pattern_spans(t) for t in texts])
-            rows = [("piece", "".join("1" if v else "0" for v in f), int(y), 0) for f, y in zip(p.features, p.known)]
+            # A piece without a label that repeats a labelled one has an unknown label.
+            a, b = p.links[p.skip].T
+            unsure = {*a[p.known[b] > 0].tolist(), *b[p.known[a] > 0].tolist()}
+            rows = [("piece", "".join("1" if v else "0" for v in f), int(y), 0) for i, (f, y) in enumerate(zip(p.features, p.known)) if y or i not in unsure]
             for (a, b), far in zip(p.links, p.skip):
                 if not far or (p.known[a] and p.known[b]):
                     rows.append(("same" if far else "near", "", int(p.known[a]), int(p.known[b])))
