@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tidewatch.functions.text import regex_literal
 
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_KEY_OR_STRING = r'("(?:[^"\\]|\\.)*+"\s*+:)|"(?:[^"\\]|\\.)*+"'
+_INNERMOST = r"[\[{][^\[\]{}]*+[\]}]"
+_DEPTH = 8  # levels of nesting that are looked past for a number's digits
 _NUMERIC_TYPES = ("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -50,13 +53,18 @@ def json_text_field(doc: Column, source: Column, key: str) -> Column:
     """A top-level field of the document in ``doc`` as text.
 
     Strings give their decoded content; numbers and booleans give their JSON text as
-    written in ``source``; JSON null or absence gives null.
+    written in ``source``; JSON null or absence gives null. Where the key occurs again in
+    nested values, those are taken out of the text before the digits are read.
     """
     path = "$[0]." + key if key.isidentifier() else "$[0]['" + key + "']"
     parsed_text = F.try_variant_get(doc, path, "string")
     type_name = json_type(doc, path)
     pattern = '"' + regex_literal(key) + r'"\s*:\s*' + _JSON_NUMBER
-    written = F.regexp_extract(source, pattern, 1)
+    top = F.regexp_replace(F.regexp_replace(source, _KEY_OR_STRING, "$1"), r"^\s*\{|\}\s*$", "")
+    for _ in range(_DEPTH):
+        top = F.regexp_replace(top, _INNERMOST, "0")
+    repeated = F.regexp_count(source, F.lit(pattern)) > 1
+    written = F.regexp_extract(F.when(repeated, top).otherwise(source), pattern, 1)
     same_number = written.try_cast("double") == F.try_variant_get(doc, path, "double")
     return (
         F.when(type_name == "VOID", F.lit(None).cast("string"))

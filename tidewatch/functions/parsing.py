@@ -15,7 +15,7 @@ EVENT_TIME_PATTERN = (
 )
 
 _NUMERAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_SPECIAL = r"(?i:[+-]?(?:nan|infinity))"
+_SPECIAL = r"(?i:nan|-?infinity)"
 NUMERIC_TEXT_PATTERN = (
     "(?U)^" + WHITESPACE_CLASS + "*(" + _NUMERAL + "|" + _SPECIAL + ")" + WHITESPACE_CLASS + r"*\z"
 )
@@ -37,7 +37,8 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_numeric_text(text: Column) -> Column:
     """Double value of a decimal numeral (sign, fraction and exponent optional) with
-    surrounding white space ignored, or of NaN / Infinity in any case. Else null."""
+    surrounding white space ignored, or of NaN, Infinity or -Infinity in any case. Else
+    null, also for a signed NaN or ``+Infinity``."""
     core = F.regexp_extract(text, NUMERIC_TEXT_PATTERN, 1)
     low = F.lower(core)
     return (

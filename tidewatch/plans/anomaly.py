@@ -16,6 +16,7 @@ from tidewatch.functions.parsing import utc_date
 from tidewatch.operators import events as ev
 from tidewatch.operators import forest as fo
 from tidewatch.operators import reports, scoring
+from tidewatch.operators.stats import grouped_values_at_ranks
 from tidewatch.plans.ingest import DEFAULT_AS_OF, feature_rows, silver_rows
 from tidewatch.session import materialize, new_run_store, ship_package
 from tidewatch.sources import inputs, registry
@@ -207,42 +208,21 @@ def daily_refit_backfill(
     )
 
 
-def day_offsets(raw: DataFrame, sizes: dict, q: float, exact_group_limit: int = 1_000_000) -> DataFrame:
+def day_offsets(raw: DataFrame, sizes: dict, q: float) -> DataFrame:
     """Per day, the interpolated ``q`` quantile of ``raw``.
 
-    Days of at most ``exact_group_limit`` rows use Spark's exact ``percentile``
-    aggregate, which buffers one day's values in one task. Larger days are narrowed
-    together by the grouped histogram search, which never gathers a day in one place
-    and runs a fixed number of passes however many days there are.
+    All days are narrowed together by the grouped histogram search, which never gathers a
+    day in one place and runs few passes however many days there are.
     """
-    import math as _math
-
-    from tidewatch.operators.stats import grouped_values_at_ranks
-
-    spark = raw.sparkSession
-    small = [d for d, n in sizes.items() if n <= exact_group_limit]
-    large = {d: n for d, n in sizes.items() if n > exact_group_limit}
-    parts = []
-    if small:
-        parts.append(
-            raw.where(F.col("run_date").isin(small)).groupBy("run_date").agg(F.percentile("raw", q).alias("offset"))
-        )
-    if large:
-        wanted, weights = [], {}
-        for d, n in large.items():
-            pos = q * (n - 1)
-            lo, hi = _math.floor(pos), _math.ceil(pos)
-            wanted += [(d, lo), (d, hi)]
-            weights[d] = (lo, hi, pos - lo)
-        values = raw.where(F.col("run_date").isin(list(large))).select("run_date", F.col("raw").alias("x"))
-        found = grouped_values_at_ranks(values, "run_date", spark.createDataFrame(wanted, "run_date date, rank long"))
-        at = {(r["run_date"], r["rank"]): r["x"] for r in found.collect()}
-        rows = [(d, at[(d, lo)] + (at[(d, hi)] - at[(d, lo)]) * frac) for d, (lo, hi, frac) in weights.items()]
-        parts.append(spark.createDataFrame(rows, "run_date date, offset double"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ranks, spark = {}, raw.sparkSession
+    for day, n in sizes.items():
+        position = q * (n - 1)
+        ranks[day] = (math.floor(position), math.ceil(position), position % 1)
+    wanted = sorted({(day, r) for day, (low, high, _) in ranks.items() for r in (low, high)})
+    found = grouped_values_at_ranks(raw.select("run_date", F.col("raw").alias("x")), "run_date", spark.createDataFrame(wanted, "run_date date, rank long"))
+    at = {(r["run_date"], r["rank"]): r["x"] for r in found.collect()}
+    rows = [(day, at[day, low] + (at[day, high] - at[day, low]) * part) for day, (low, high, part) in ranks.items()]
+    return spark.createDataFrame(rows, "run_date date, offset double")
 
 
 def approx_anomaly_offset(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

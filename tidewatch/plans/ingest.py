@@ -242,17 +242,14 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_for_events(spark: SparkSession, data_dir: str, ids: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def silver_for_events(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
     """Silver rows of the given event ids only.
 
-    Only those ids' records are aggregated: the decoded records are semi-joined to the
-    ids first, broadcasting the id list when its counted size allows and shuffling
-    otherwise. The newest version of an id depends only on that id's records, so the
-    rows equal the matching rows of full Silver.
+    The newest version of every id is found first, with partial aggregation, so an id that
+    makes a large share of all messages reaches the join as one row.
     """
     wanted = ids.select("event_id").where(F.col("event_id").isNotNull()).distinct()
-    side = F.broadcast(wanted) if wanted.count() <= broadcast_limit else wanted
-    return ev.silver_from_bronze(bronze_rows(spark, data_dir).join(side, "event_id", "left_semi"))
+    return ev.silver_from_bronze(bronze_rows(spark, data_dir)).join(wanted, "event_id", "left_semi")
 
 
 def event_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:

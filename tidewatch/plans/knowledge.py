@@ -147,7 +147,7 @@ def embed_chunks_and_search(spark: SparkSession, data_dir: str, query_text: str
     one question by cosine similarity."""
     store = new_run_store(spark, "embeddings")
     chunks = chunk_rows(spark, data_dir)
-    embedded = vx.embed_texts(chunks, vx.md5_bucket_embedding, text="chunk_text").select(
+    embedded = vx.embed_texts(chunks, vx.md5_bucket_embedding, native=True, text="chunk_text").select(
         "chunk_id", "source_doc", "doc_type", "chunk_index", "chunk_text", "embedding"
     )
     store.overwrite(embedded, "knowledge_chunk_embeddings")
@@ -165,8 +165,8 @@ def embed_chunks_and_search(spark: SparkSession, data_dir: str, query_text: str
 
 
 def embedding_cosine_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    chunks = materialize(vx.embed_texts(chunk_rows(spark, data_dir), vx.md5_bucket_embedding, text="chunk_text"))
-    queries = vx.embed_texts(search_questions(spark, data_dir), vx.md5_bucket_embedding, text="question_text", out="qvec")
+    chunks = materialize(vx.embed_texts(chunk_rows(spark, data_dir), vx.md5_bucket_embedding, native=True, text="chunk_text"))
+    queries = vx.embed_texts(search_questions(spark, data_dir), vx.md5_bucket_embedding, native=True, text="question_text", out="qvec")
     found = vx.top_k_search(
         chunks, queries, "embedding", "qvec", "question_id", "k",
         keep=["chunk_id", "doc_type", "source_doc", "chunk_index"], tie_keys=vx.CHUNK_KEYS, measure="cosine",

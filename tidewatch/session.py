@@ -2,12 +2,13 @@
 
 Jobs write their layers (Bronze, Silver, Gold, logs) under a shared folder that every
 executor can reach. The folder is the one the cluster names in ``spark.checkpoint.dir``;
-a session without one (a laptop or a test) gets a private folder set as its checkpoint
+a local session without one (a laptop or a test) gets a private folder set as its checkpoint
 directory, so ``DataFrame.checkpoint()`` works there too.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tidewatch-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
