@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,17 @@ from tidewatch.session import ship_package
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+#: The counter of this worker process with its cache of words, by vocabulary.
+_counters: dict[int, PieceCounter] = {}
+
+
+def counter_for(key: int, vocabulary) -> PieceCounter:
+    """One counter a worker, kept from task to task; ``vocabulary`` is a broadcast."""
+    if key not in _counters:
+        _counters.clear()
+        _counters[key] = PieceCounter(vocabulary.value)
+    return _counters[key]
 
 
 def unigram_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -48,31 +59,30 @@ class PieceCounter:
         """Pieces on the best path through ``word``."""
         n = len(word)
         best, count, unknown = [0.0] + [-math.inf] * n, [0] * (n + 1), [False] * (n + 1)
-        done = 0
+        single, done = [False] * (n + 1), 0
 
-        def fill(upto: int) -> None:
-            """Settles positions that no single-character piece reaches."""
-            nonlocal done
-            while done < upto:
-                done += 1
-                if not single[done]:
-                    score = best[done - 1] + self.unknown
-                    # The unknown piece starts last, so it must be strictly better.
-                    if score > best[done]:
-                        best[done], count[done], unknown[done] = score, count[done - 1] + (not unknown[done - 1]), True
+        def settle(at: int) -> None:
+            """Where no single-character piece ends, the unknown piece may; it starts last, so
+            it must be strictly better."""
+            score = best[at - 1] + self.unknown
+            if score > best[at]:
+                best[at], count[at], unknown[at] = score, count[at - 1] + (not unknown[at - 1]), True
 
-        single = [False] * (n + 1)
         for end, (length, score, is_unknown) in self.automaton.iter(word):
             end += 1
-            if end - 1 > done:
-                fill(end - 1)
+            while done < end - 1:
+                done += 1
+                if not single[done]:
+                    settle(done)
             start = end - length
             if length == 1:
                 single[end] = True
             total = best[start] + score
             if total > best[end]:
                 best[end], count[end], unknown[end] = total, count[start] + (not (is_unknown and unknown[start])), is_unknown
-        fill(n)
+        for at in range(done + 1, n + 1):
+            if not single[at]:
+                settle(at)
         return count[n]
 
     def count(self, text: str) -> int:
@@ -96,13 +106,12 @@ def token_count(spark: SparkSession, vocabulary: list[tuple[str, float]], text:
     """The number of tokens of a text; 0 if it is null or empty."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
-    counters: list[PieceCounter] = []
+    key = crc32(repr(vocabulary).encode())
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        if not counters:
-            counters.append(PieceCounter(shared.value))
-        return pd.Series([counters[0].count(t or "") for t in texts], dtype="int64")
+        counter = counter_for(key, shared)
+        return pd.Series([counter.count(t or "") for t in texts], dtype="int64")
 
     return count(text)
 
