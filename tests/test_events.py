@@ -158,6 +158,6 @@ def test_large_fallback_uses_cutoff(spark):
     from tidewatch.operators.stats import top_rows
 
     df = spark.range(5000).select(F.col("id").cast("string").alias("event_id"), (F.col("id") % 1700).alias("k"))
-    got = [(r.k, r.event_id) for r in top_rows(df, 1200, "k", [F.col("event_id")], small=10).collect()]
+    got = [(r.k, r.event_id) for r in top_rows(df, 1200, "k", [F.col("event_id")]).collect()]
     want = sorted(((r.k, r.event_id) for r in df.collect()), key=lambda t: (-t[0], t[1]))[:1200]
     assert sorted(got) == sorted(want)

@@ -144,7 +144,7 @@ def test_quantile_edge_cases(spark):
     one = spark.createDataFrame([(7.0,)], "x double")
     assert exact_quantile(one, "x", 0.1) == 7.0
     small = spark.createDataFrame([("a", 1), ("b", 2)], "id string, k long")
-    assert [r.id for r in top_rows(small, 5, "k", [F.col("id")], small=0).collect()] == ["b", "a"]
+    assert [r.id for r in top_rows(small, 5, "k", [F.col("id")]).collect()] == ["b", "a"]
 
 
 def test_quantile_between_two_heavily_tied_values(spark):

@@ -140,3 +140,19 @@ def test_embedding_search_matches_plain_python(spark, data_root):
     for q in knowledge.search_questions(spark, path).collect():
         want = _plain_rank(chunks, emb(q.question_text), lambda c: emb(c.chunk_text), q.k, True)
         assert [cid for _, cid in sorted(got[q.question_id])] == want, q.question_id
+
+
+def test_search_blocks_and_many_copies(spark):
+    index = spark.createDataFrame([(i, "t", "d", [1.0, 0.0] if i % 3 else [0.0, float(i)]) for i in range(200)], "chunk_index long, doc_type string, source_doc string, v array<double>")
+    queries = spark.createDataFrame([(q, 5, [1.0, 0.0]) for q in range(30)] + [(90, 2, None), (91, 0, [1.0, 0.0])], "qid long, k int, q array<double>")
+    got = vx.top_k_search(index, queries, "v", "q", "qid", "k", vx.CHUNK_KEYS, vx.CHUNK_KEYS, block_rows=7).collect()
+    want = {(q, n, i) for q in range(30) for n, i in enumerate([1, 2, 4, 5, 7], 1)}
+    assert {(r.qid, r.rank, r.chunk_index) for r in got} == want and len(got) == len(want)
+    same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(60)], "id long, vec array<double>")
+    found = vx.knn_self_join(same, 3, block_rows=10).collect()
+    assert {(r.vec_id, r.rank, r.neighbor_id) for r in found} == {(i, n, j) for i in range(60) for n, j in enumerate([j for j in range(4) if j != i][:3], 1)}
+
+
+def test_embedding_by_a_batch_function(spark):
+    calls = vx.embed_texts(spark.createDataFrame([("ab",), (None,), ("abc",)], "text string").coalesce(1), lambda texts: [[len(t), len(texts)] for t in texts], batch_size=2)
+    assert [r.embedding for r in calls.collect()] == [[2.0, 2.0], [0.0, 2.0], [3.0, 1.0]]

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.sources.tables import TableStore
@@ -20,3 +21,11 @@ def test_rewrite_in_place_and_overwrite(spark, scratch):
     assert got == [(0, "done"), (1, "done"), (2, "pending"), (3, "pending"), (4, "pending")]
     store.overwrite(spark.range(2).withColumn("other", F.lit(1)), "queue")
     assert store.read(spark, "queue").columns == ["id", "other"]
+
+
+def test_failed_rewrite_keeps_the_table(spark, scratch):
+    store = TableStore(f"{scratch}/t")
+    store.overwrite(spark.range(5), "queue")
+    with pytest.raises(Exception):
+        store.rewrite(spark, "queue", lambda q: q.select(F.raise_error(F.lit("made up for the test")).alias("id")))
+    assert store.read(spark, "queue").count() == 5

@@ -22,16 +22,6 @@ def strip_unicode(col: Column) -> Column:
     )
 
 
-def code_points(col: Column) -> Column:
-    """Length in Unicode code points (Spark's ``char_length`` counts code points)."""
-    return F.char_length(col)
-
-
-def lower_unicode(col: Column) -> Column:
-    """Unicode lower-casing; Spark's ``lower`` is locale-independent full Unicode."""
-    return F.lower(col)
-
-
 def regex_literal(text: str) -> str:
     """Quote a literal for a Java regular expression."""
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"

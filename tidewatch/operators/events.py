@@ -132,12 +132,10 @@ def recent_or_fallback(
     return top_rows(micros, limit, "_micros", [F.col("event_id")]).drop("_micros")
 
 
-def latest_rows(df: DataFrame, k: int | None = 20, time: str = "timestamp", key: str = "event_id") -> DataFrame:
-    """Newest rows first, ranked from 1; ties by ``key`` ascending."""
-    ordered = df.orderBy(F.col(time).desc_nulls_last(), F.col(key))
-    if k is not None:
-        ordered = ordered.limit(k)
-    return attach_rank(ordered, [F.col(time).desc_nulls_last(), F.col(key)])
+def latest_rows(df: DataFrame, k: int = 20, time: str = "timestamp", key: str = "event_id") -> DataFrame:
+    """The ``k`` newest rows, ranked from 1; ties by ``key`` ascending."""
+    order = [F.col(time).desc_nulls_last(), F.col(key)]
+    return attach_rank(df.orderBy(*order).limit(k), order)
 
 
 def events_since(silver: DataFrame, event_type: str, since: dt.datetime, k: int = 50) -> DataFrame:
@@ -267,7 +265,7 @@ def duplicate_report(messages: DataFrame) -> DataFrame:
     )
     # Largest count, ties to the smallest id in code-point order.
     top = (
-        per_id.join(ids.select("topic", "top_event_rows"), "topic")
+        per_id.join(F.broadcast(ids.select("topic", "top_event_rows")), "topic")  # one row a topic
         .where(F.col("n") == F.col("top_event_rows"))
         .groupBy("topic")
         .agg(F.min("event_id").alias("top_event_id"))

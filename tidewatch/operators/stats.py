@@ -85,16 +85,14 @@ def exact_quantile(df: DataFrame, column: str, q: float, **kwargs) -> float | No
     return a + (b - a) * (pos - lo_rank)
 
 
-def top_rows(df: DataFrame, n: int, key: str, tie_order: list, small: int = 1000) -> DataFrame:
+def top_rows(df: DataFrame, n: int, key: str, tie_order: list) -> DataFrame:
     """The ``n`` rows with the largest ``key`` (ties by ``tie_order``), ascending rank.
 
-    A plain ordered limit sends ``n`` rows from every partition to one task. For large
-    ``n`` the cutoff key is found first (the ``n``-th largest value, by the bounded
-    histogram search), so only rows at or above it are ordered.
+    A plain ordered limit sends ``n`` rows from every partition to one task. So the
+    cutoff key is found first (the ``n``-th largest value, by the bounded histogram
+    search), and only rows at or above it are ordered.
     """
     order = [F.col(key).desc(), *tie_order]
-    if n <= small:
-        return df.orderBy(*order).limit(n)
     values = df.select(F.col(key).cast("double").alias("x")).where(F.col("x").isNotNull())
     total = values.count()
     if total <= n:

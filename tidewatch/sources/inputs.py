@@ -47,19 +47,19 @@ SPREAD_KEYS = {
 
 
 def spread_thin_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+    """Spread a scan over the number of tasks that ``spark.tidewatch.inputTasks`` names.
 
-    Decoding, chunking and validation are CPU-bound; a dataset stored as one large row
-    group would otherwise be processed by a single task. Rows are hash-partitioned on
-    cheap ``keys`` (a round-robin exchange would first sort every row to stay
-    deterministic on retry). A scan with at least as many splits as cores, as any
-    large dataset has, is left alone, so bulk data is never shuffled here.
+    Decoding, chunking and validation are CPU-bound, and a dataset stored as one row group
+    is read by a single task. A job that reads such a file sets this; rows are then
+    hash-partitioned on cheap ``keys`` (a round-robin exchange would first sort every row to
+    stay deterministic on retry). Unset, as for any table of many files, nothing is
+    shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    tasks = int(df.sparkSession.conf.get("spark.tidewatch.inputTasks", "0"))
+    if not tasks:
         return df
     present = [k for k in (keys or []) if k in df.columns]
-    return df.repartition(cores, *present) if present else df.repartition(cores)
+    return df.repartition(tasks, *present)
 
 
 def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

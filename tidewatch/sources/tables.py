@@ -64,23 +64,27 @@ class TableStore:
     ) -> None:
         """Replace a table with a transform of itself.
 
-        A Parquet table cannot be overwritten while it is being read, so the new
-        content is first written to a staging folder of this run, then copied over.
+        A Parquet table cannot be overwritten while it is being read, so the new content is
+        written beside it and takes its place by renaming. Until then, and after any failure,
+        readers find the former content. That stays as ``<name>.before-<run>``; whoever owns
+        the store removes it.
         """
         if self.fmt == "delta":
             self.overwrite(transform(self.read(spark, name)), name, partition_by)
             return
-        staging = f"{name}.staging-{uuid.uuid4().hex[:8]}"
+        run = uuid.uuid4().hex[:8]
+        staging, former = f"{name}.staging-{run}", f"{name}.before-{run}"
         self.overwrite(transform(self.read(spark, name)), staging, partition_by)
-        self.overwrite(self.read(spark, staging), name, partition_by)
-        _remove_own_folder(spark, self.path(staging))
-
+        self._rename(spark, name, former)
+        try:
+            self._rename(spark, staging, name)
+        except Exception:
+            self._rename(spark, former, name)
+            raise
+        spark.catalog.refreshByPath(self.path(name))
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    def _rename(self, spark: SparkSession, old: str, new: str) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        source = path(self.path(old))
+        if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, path(self.path(new))):
+            raise OSError(f"could not rename table {old} to {new}")
