@@ -1,4 +1,5 @@
 import re
+import tempfile
 
 import pytest
 
@@ -21,3 +22,8 @@ def corpus(spark):
 @pytest.fixture(scope="session")
 def split_words():
     return lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+@pytest.fixture(scope="session")
+def scratch_folder():
+    return tempfile.mkdtemp(prefix="run-test-")

@@ -77,7 +77,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & good).select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 8192, centroids: int = 32, sample: int = 20_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 8192, centroids: int | None = None, sample: int = 20_000) -> DataFrame:
     """For every row that ``is_query`` (a condition on ``vec_id``) picks, its ``k`` nearest
     among the cells that hold its ``enough`` nearest vectors: ``query_id``, ``rank``,
     ``vec_id``, ``score``; ties go to the smaller ``vec_id``. Rows that repeat an id and a
@@ -85,7 +85,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
 
     Equal vectors are one entry that keeps its smallest ids, as many as one answer can need,
     so popular vectors cost no more than others. The centroids are fitted on about
-    ``sample`` vectors; every vector is indexed. Large cells are split into blocks."""
+    ``sample`` vectors; every vector is indexed. Their number grows with the root of that of
+    the vectors (32 to 1024 a half), so cells stay small. Large cells are split into blocks."""
     spark = vectors.sparkSession
     ship_package(spark)
     rows = usable(vectors).dropDuplicates(["vec_id", "v"]).withColumn("entry", F.xxhash64("v"))
@@ -101,6 +102,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
     if not stats["n"]:
         return spark.createDataFrame([], schema)
     longest, width = stats["longest"], stats["width"]
+    centroids = centroids or int(np.clip(np.sqrt(stats["n"] / 256), 32, 1024))
     entries = entries.where(F.size("v") == width)
     picked = entries.where(F.pmod("entry", F.lit(1 << 20)) < min(1.0, sample / stats["n"]) * (1 << 20)).select("v").toPandas()
     x = np.array(picked["v"].tolist() or [[0.0] * width])
@@ -114,7 +116,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
 
     entries = materialize(entries.withColumn("cell", cell_of("v")), "indexed-vectors")
     index.sizes = np.zeros(shape[0] * shape[1], np.int64)
-    for r in entries.groupBy("cell").count().collect():
+    filled = materialize(entries.groupBy("cell").count(), "cells")
+    for r in filled.toLocalIterator():
         index.sizes[r["cell"]] = r["count"]
     blocks = np.maximum(-(-index.sizes // BLOCK), 1)
     shared = spark.sparkContext.broadcast((index, blocks))
@@ -152,8 +155,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
     # Both sides of a visited block are dealt out alike; a block that many queries visit
     # is copied once per part of them.
     left = visits.join(many, ["cell", "block"]).withColumn("part", F.pmod(F.xxhash64("query"), "parts").cast("int")).join(queries.withColumnRenamed("entry", "query"), "query")
-    per_cell = F.element_at(F.lit([int(b) for b in blocks]), F.col("cell") + 1)
-    right = entries.withColumn("block", F.pmod(F.xxhash64("entry", F.lit(1)), per_cell).cast("int")).join(many, ["cell", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    split = F.broadcast(filled.select("cell", F.ceil(F.col("count") / BLOCK).alias("of")))  # one row a cell
+    right = entries.join(split, "cell").withColumn("block", F.pmod(F.xxhash64("entry", F.lit(1)), "of").cast("int")).join(many, ["cell", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     keys = ["cell", "block", "part"]
     left = left.select(*[F.col(c).alias(c) for c in (*keys, "query", "v")])
     right = right.select(*[F.col(c).alias(c) for c in (*keys, "entry", "v")])

@@ -77,8 +77,7 @@ _tokenizers: dict[int, WordTokenizer] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """One row per piece: all columns of the document but ``text``, then ``piece``,
-    ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``; ``part`` and ``nth``
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``; ``part`` and ``nth``
     number the pieces of one length. A document's ids end with ``end_id``; only longer ones
     are cut, the first piece taking what the full ones leave. Null texts count as empty."""
     from zlib import crc32
