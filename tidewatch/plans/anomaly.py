@@ -69,7 +69,7 @@ def score_recent_window(
     """Refit on the last day before ``as_of`` (or the fallback slice), score that slice,
     label it, append it to ``gold_events_scored`` and log the run."""
     store = store or new_run_store(spark, "recent")
-    silver = silver_rows(spark, data_dir)
+    silver = materialize(silver_rows(spark, data_dir), "silver")
     slice_rows = materialize(ev.event_features(ev.recent_or_fallback(silver, as_of)))
     forest = fo.fit_forest(slice_rows.select("event_id", "value", "timestamp_unix"), materialize_input=False)
     scored = fo.score(slice_rows, forest)
@@ -262,15 +262,15 @@ def latest_scored_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def stream_score_events(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+def stream_score_events(spark: SparkSession, data_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """Score Silver events as they arrive with one registered forest version.
 
     The forest is fitted on all events and registered; the stream is the sequence of
-    event versions kept by the watermarked Silver stream, landed as files and read
-    back as a file stream (``batches`` files, one per micro-batch). Each micro-batch is
-    scored with the forest loaded once for the run and appended to
-    ``scored_event_versions``; the newest version of each id is taken on read, so the
-    result does not depend on batching or restarts.
+    event versions kept by the watermarked Silver stream, landed as files and read back
+    as a file stream of about ``batch_bytes`` per micro-batch. Each micro-batch is scored
+    with the forest loaded once for the run and written under its batch number, so a
+    repeated batch replaces its own rows. The newest version of each id is taken on read;
+    ids whose newest version has no usable value have no score and no row.
     """
     from tidewatch.streaming import ingest as st
     from tidewatch.plans.ingest import parsed_messages
@@ -282,17 +282,18 @@ def stream_score_events(spark: SparkSession, data_dir: str, batches: int = 8) ->
     scorer = fo.ForestScorer(spark, forest.nodes, forest.sample_size, forest.settings.trees)
 
     arriving = st.hourly_replay_dedup(parsed_messages(spark, data_dir))
-    arriving.repartition(batches).write.mode("overwrite").parquet(store.path("arriving_versions"))
+    store.overwrite(arriving, "arriving_versions")
     stream = (
         spark.readStream.schema(arriving.schema)
-        .option("maxFilesPerTrigger", "1")
+        .option("maxBytesPerTrigger", str(batch_bytes))
         .parquet(store.path("arriving_versions"))
     )
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         feats = ev.event_features(batch)
         scored = fo.score(feats.select("event_id", "event_type", "timestamp", "value", "timestamp_unix"), forest, scorer)
-        store.append(scored, "scored_event_versions")
+        unusable = batch.where(F.col("value").isNull() | F.isnan("value")).select("event_id", "event_type", "timestamp", "value")
+        store.overwrite(scored.unionByName(unusable, allowMissingColumns=True), f"scored_event_versions/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(score_batch)
@@ -303,4 +304,5 @@ def stream_score_events(spark: SparkSession, data_dir: str, batches: int = 8) ->
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return latest_scored_versions(store.read(spark, "scored_event_versions")).select(*SCORED_COLUMNS)
+    newest = latest_scored_versions(store.read(spark, "scored_event_versions"))
+    return newest.where(F.col("anomaly_score").isNotNull()).select(*SCORED_COLUMNS)

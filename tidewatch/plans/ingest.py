@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import events as ev
-from tidewatch.session import new_run_store
+from tidewatch.session import materialize, new_run_store
 from tidewatch.sources import inputs
 from tidewatch.sources.tables import TableStore
 from tidewatch.streaming import ingest as st
@@ -219,7 +219,7 @@ def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_or_fallback_slice(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return ev.recent_or_fallback(silver_rows(spark, data_dir), as_of)
+    return ev.recent_or_fallback(materialize(silver_rows(spark, data_dir), "silver"), as_of)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,6 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tidewatch.operators.reports import layer_counts
     from tidewatch.plans.knowledge import chunk_rows
-    from tidewatch.session import materialize
 
     silver = materialize(silver_rows(spark, data_dir), "silver")
     return layer_counts(
