@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.jsonfields import is_json_object, json_type, strict_json_document
 from tidewatch.functions.parsing import parse_numeric_text
 from tidewatch.functions.text import strip_unicode
+from tidewatch.operators.running import running
 
 RISK_LEVELS = ("low", "medium", "high")
 _NUMERIC_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -243,3 +244,41 @@ def overall_quality(judged: DataFrame) -> Column:
     """Mean of the three ratings, rounded half away from zero to 2 places."""
     total = F.col("relevance_score") + F.col("groundedness_score") + F.col("completeness_score")
     return F.round(total.cast("decimal(10,0)") / F.lit(3), 2).cast("double")
+
+
+def answered_requests(log: DataFrame) -> DataFrame:
+    """One row per request of the reply log that ever succeeded: its last try with status 200,
+    and ``tries``, the number of all its tries.
+
+    Every try has its own ``request_id``. Tries of equal task, event, model and prompt version
+    belong to one request from a first attempt until the next first attempt; tries before any
+    first attempt form a request of their own.
+    """
+    keys = ["task", "event_id", "model", "prompt_version"]
+    order = ["requested_at", "attempt", "request_id"]
+    numbered = running(
+        log, keys, "requested_at", [F.col(c) for c in order], (F.col("attempt") == 1).cast("long"), "_request",
+        F.sum, lambda before, within: F.coalesce(before, F.lit(0)) + within,
+    )
+    succeeded = F.when(F.col("status_code") == 200, F.struct(*order, "raw_response", "responded_at"))
+    requests = numbered.groupBy(*keys, "_request").agg(F.count(F.lit(1)).alias("tries"), F.max(succeeded).alias("_last"))
+    return requests.where(F.col("_last").isNotNull()).select(*keys, "tries", "_last.*")
+
+
+def judged_explanations(judged: DataFrame, explanations: DataFrame) -> DataFrame:
+    """``judged`` with ``explanation_id``: of the explanations of the same event, the one with
+    the latest ``enrichment_ts`` not after the judgement's ``requested_at`` (ties: the smallest
+    ``request_id``). Null where there is none, or no event id."""
+    given = explanations.where(F.col("enrichment_ts").isNotNull()).select(
+        "event_id", F.col("enrichment_ts").alias("at"), F.lit(None).cast("long").alias("judgement"),
+        F.struct(F.col("enrichment_ts").alias("at"), (-F.col("request_id")).alias("smallest")).alias("given"),
+    )
+    asked = judged.select("event_id", F.col("requested_at").alias("at"), F.col("request_id").alias("judgement"))
+    events = given.unionByName(asked, allowMissingColumns=True).where(F.col("event_id").isNotNull() & F.col("at").isNotNull())
+    latest = running(
+        events, ["event_id"], "at", [F.col("at"), F.col("judgement").asc_nulls_first()], F.col("given"), "latest", F.max, F.greatest
+    )
+    found = latest.where(F.col("judgement").isNotNull()).select(
+        F.col("judgement").alias("request_id"), (-F.col("latest.smallest")).alias("explanation_id")
+    )
+    return judged.join(found, "request_id", "left")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.text import strip_unicode
+
 HIGH_VALUE_TERMS = ["high", "suspicious", "fraud", "repeated"]
 CHUNK_KEYS = ["doc_type", "source_doc", "chunk_index"]
 
@@ -70,21 +72,24 @@ def _blocks(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
     order = Window.partitionBy(*group).orderBy("source_doc", "doc_type", "chunk_index")
     top = rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
     block = F.concat(F.lit("Source: "), F.col("source_doc"), F.lit("\n"), F.col("chunk_text"))
-    gathered = top.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_rn", block.alias("b")))).alias("bs"))
+    gathered = top.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_rn", block.alias("b"), "source_doc"))).alias("bs"))
     return gathered.select(
         *group,
         F.array_join(F.transform("bs", lambda x: x["b"]), "\n\n").alias("context"),
         F.size("bs").cast("int").alias("chunks_used"),
+        F.transform("bs", lambda x: x["source_doc"]).alias("documents"),
     )
 
 
 def assemble_context(first_chunks: DataFrame, sets: DataFrame, limit: int = 3) -> DataFrame:
-    """Context text per term set from at most ``limit`` documents; '' when none."""
+    """Context text per term set from at most ``limit`` documents, and their names in
+    ``documents``; '' when none."""
     found = _blocks(first_chunks, ["term_set"], limit)
     return sets.select("term_set").distinct().join(found, "term_set", "left").select(
         "term_set",
         F.coalesce("context", F.lit("")).alias("context"),
         F.coalesce("chunks_used", F.lit(0)).cast("int").alias("chunks_used"),
+        F.coalesce("documents", F.array().cast("array<string>")).alias("documents"),
     )
 
 
@@ -108,11 +113,39 @@ def fixed_term_context(chunks: DataFrame, term: str = "click", limit: int = 3) -
     )
 
 
-def retrieve_context(flagged_terms: DataFrame, chunks: DataFrame, limit: int = 3) -> DataFrame:
-    """For each flagged event (rows of :func:`retrieval_terms`), the context retrieved
-    for its term set. Retrieval runs per distinct term set, whose number is bounded by
+def retrieve_context(terms: DataFrame, chunks: DataFrame, limit: int = 3) -> DataFrame:
+    """For each event (rows of :func:`retrieval_terms`), the context retrieved for its
+    term set. Retrieval runs per distinct term set, whose number is bounded by
     the event types, so the contexts are broadcast back to the events."""
-    sets = term_sets(flagged_terms)
+    sets = term_sets(terms)
     matches = keyword_matches(sets, chunks)
     contexts = assemble_context(first_chunk_per_doc(matches, chunks), sets, limit)
-    return flagged_terms.join(F.broadcast(contexts), "term_set", "left")
+    return terms.join(F.broadcast(contexts), "term_set", "left")
+
+
+def cited_documents(replies: DataFrame, documents: DataFrame) -> DataFrame:
+    """``replies`` with ``documents_named``, the number of ``documents`` whose ``source_doc``
+    contains the reply's ``source_document``, and ``retrieved_named``, the same among the
+    names in the reply's ``context_documents``.
+
+    Letter case and white space around the citation do not matter; an empty or null one names
+    nothing. Each name gives its distinct parts of the lengths that citations have, and these
+    are counted before they meet the citations, so no reply is paired with a document.
+    """
+    cited = replies.withColumn("_cited", strip_unicode(F.lower("source_document")))
+    names = documents.select(F.lower("source_doc").alias("name"))
+    longest = names.agg(F.max(F.length("name"))).first()[0] or 0
+    length = F.length("_cited")
+    lengths = sorted(r[0] for r in cited.where(length.between(1, longest)).select(length).distinct().collect())
+    wanted = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
+    places = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    parts = F.flatten(F.transform(wanted, lambda n: F.transform(
+        F.filter(places, lambda i: i + n <= F.length("name") + 1), lambda i: F.col("name").substr(i, n)
+    )))
+    counts = names.select(F.explode(F.array_distinct(parts)).alias("_cited")).groupBy("_cited").agg(F.count(F.lit(1)).alias("_named"))
+    retrieved = F.size(F.filter("context_documents", lambda d: F.lower(d).contains(F.col("_cited"))))
+    return cited.join(counts, "_cited", "left").select(
+        *replies.columns,
+        F.coalesce("_named", F.lit(0)).alias("documents_named"),
+        F.when(length > 0, retrieved).otherwise(0).cast("long").alias("retrieved_named"),
+    )

@@ -19,6 +19,7 @@ from tidewatch.operators import replies as rp
 from tidewatch.operators import retrieval as rt
 from tidewatch.operators import review as rv
 from tidewatch.operators import scoring
+from tidewatch.session import materialize
 from tidewatch.sources.tables import TableStore
 
 ENRICHED_COLUMNS = [
@@ -39,6 +40,12 @@ STORED_RAG_COLUMNS = [
     "confidence", "related_incident", "recommended_action", "source_document", "rag_context", "structured_output_valid",
     "error_message", "llm_model", "prompt_version", "enrichment_ts",
 ]
+JUDGED_COLUMNS = [
+    "request_id", "event_id", "explanation_id", "source_document", "related_incident", "risk_level", "rag_context",
+    "relevance_score", "groundedness_score", "completeness_score", "overall_quality_score", "hallucination_risk",
+    "hallucination_detected", "evaluation_summary", "recommended_improvement", "judge_model", "eval_version",
+    "evaluation_ts", "structured_output_valid", "error_message",
+]
 
 
 def attach_replies(validated: DataFrame, scored: DataFrame) -> DataFrame:
@@ -54,17 +61,36 @@ def store_enriched_replies(validated: DataFrame, scored: DataFrame, store: Table
     return store.read(validated.sparkSession, "gold_events_enriched").select(*STORED_INSIGHT_COLUMNS)
 
 
-def store_rag_replies(validated: DataFrame, scored: DataFrame, contexts: DataFrame, store: TableStore) -> DataFrame:
-    """Append logged grounded replies with the context of their event's term set
-    (``''`` when none) to ``gold_events_enriched_rag``."""
-    with_terms = rt.retrieval_terms(attach_replies(validated, scored))
-    joined = with_terms.join(F.broadcast(contexts.select("term_set", "context")), "term_set", "left").withColumn(
-        "rag_context", F.coalesce(F.col("context"), F.lit(""))
-    )
-    store.append(joined.select(*STORED_RAG_COLUMNS), "gold_events_enriched_rag")
+def store_rag_replies(validated: DataFrame, scored: DataFrame, chunks: DataFrame, store: TableStore) -> DataFrame:
+    """Append logged grounded replies to ``gold_events_enriched_rag``, with the context that
+    their event's terms retrieve (``''`` when no chunk matches) and its documents' names in
+    ``context_documents``."""
+    with_terms = materialize(rt.retrieval_terms(attach_replies(validated, scored)), "replied-events")
+    found = rt.retrieve_context(with_terms, chunks).withColumnsRenamed({"context": "rag_context", "documents": "context_documents"})
+    store.append(found.select(*STORED_RAG_COLUMNS, "context_documents"), "gold_events_enriched_rag")
     return store.read(validated.sparkSession, "gold_events_enriched_rag").select(*STORED_RAG_COLUMNS)
 
 
+def store_judged_explanations(judged: DataFrame, store: TableStore) -> DataFrame:
+    """Replace ``ai_quality_eval_metrics`` with every logged judgement, valid or not, and the
+    stored grounded explanation that it rated. No model is called."""
+    spark = judged.sparkSession
+    stored = store.read(spark, "gold_events_enriched_rag").where(F.col("structured_output_valid"))
+    explained = stored.select(
+        F.col("request_id").alias("explanation_id"), "source_document", "related_incident", "risk_level", "rag_context"
+    )
+    rated = rp.judged_explanations(judged, stored).join(explained, "explanation_id", "left")
+    store.overwrite(rated.withColumn("evaluation_ts", F.col("responded_at")).select(*JUDGED_COLUMNS), "ai_quality_eval_metrics")
+    return store.read(spark, "ai_quality_eval_metrics").select(*JUDGED_COLUMNS)
+
+
+def audit_cited_sources(documents: DataFrame, store: TableStore) -> DataFrame:
+    """For each valid grounded explanation of the store, how many knowledge documents its
+    citation names, and how many of those that the model was given."""
+    stored = store.read(documents.sparkSession, "gold_events_enriched_rag").where(F.col("structured_output_valid"))
+    return rt.cited_documents(stored.select("request_id", "event_id", "source_document", "context_documents"), documents).drop("context_documents")
+
+
 def _explain(rows: DataFrame, client_factory, model: str, template, contract, as_of, partitions) -> DataFrame:
     prompts = en.render_prompts(rows, template)
     answered = en.complete_prompts(prompts, client_factory, partitions=partitions)

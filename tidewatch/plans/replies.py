@@ -31,6 +31,11 @@ JUDGE_COLUMNS = [
     "hallucination_risk", "hallucination_detected", "evaluation_summary", "recommended_improvement", "judge_model",
     "eval_version", "structured_output_valid", "error_message",
 ]
+REPLAYED_COLUMNS = [
+    "request_id", "task", "event_id", "tries", "llm_model", "prompt_version", "event_summary", "user_intent", "risk_level",
+    "risk_explanation", "confidence", "related_incident", "recommended_action", "source_document",
+    "structured_output_valid", "error_message", "raw_response", "enrichment_ts",
+]
 # DuckDB statement of reply_latency_and_retry_profile over the model_replies table.
 REPLY_LATENCY_PROFILE_SQL = """
 SELECT task, model,
@@ -91,7 +96,7 @@ def rag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = rp.validate_replies(answered(spark, data_dir, "judgement"), rp.JUDGEMENT, keep=_KEEP)
+    v = rp.validate_replies(answered(spark, data_dir, "judgement"), rp.JUDGEMENT, keep=[*_KEEP, "requested_at"])
     return v.select(
         "*", F.when(F.col("structured_output_valid"), rp.overall_quality(v)).alias("overall_quality_score")
     ).withColumnRenamed("model", "judge_model").withColumnRenamed("prompt_version", "eval_version")
@@ -187,3 +192,25 @@ def judge_candidates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     )
     order = [F.col("enrichment_ts").desc_nulls_last(), F.col("request_id")]
     return attach_rank(valid.orderBy(*order).limit(k), order)
+
+
+def replay_model_replies(
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None = None,
+    insight: rp.Contract = rp.INSIGHT,
+    grounded: rp.Contract = rp.RAG_INSIGHT,
+) -> DataFrame:
+    """Rebuild ``gold_events_enriched`` and ``gold_events_enriched_rag`` from the reply log
+    alone, validated against the given contracts. Both tables are replaced, so a rerun adds
+    nothing. Returns the rows of both; fields that a contract lacks are null."""
+    store = store or new_run_store(spark, "replayed")
+    log = inputs.model_replies(spark, data_dir).where(F.col("task").isin("insight", "rag_insight"))
+    requests = materialize(rp.answered_requests(log), "answered-requests")
+    keep = ["request_id", "task", "event_id", "tries", "model", "prompt_version", "raw_response", "responded_at"]
+    both = []
+    for task, contract, table in (("insight", insight, "gold_events_enriched"), ("rag_insight", grounded, "gold_events_enriched_rag")):
+        rows = rp.validate_replies(requests.where(F.col("task") == task), contract, keep=keep)
+        store.overwrite(rows.withColumnsRenamed({"model": "llm_model", "responded_at": "enrichment_ts"}), table)
+        both.append(store.read(spark, table))
+    return both[0].unionByName(both[1], allowMissingColumns=True).select(*REPLAYED_COLUMNS)
