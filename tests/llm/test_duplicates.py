@@ -44,6 +44,24 @@ def test_groups(spark, corpus):
     assert neardup.near_duplicate_groups(corpus.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [40, 512])
+def test_copies_that_each_differ_elsewhere(spark, monkeypatch, block):
+    """Every copy is similar to the original only, which joins them all. Texts that share a
+    long template but no more stay apart."""
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    rng = random.Random(6)
+    original = [f"word{i}" for i in range(100)]
+    rows = [(1000, " ".join(original))]
+    for i in range(150):
+        words = list(original)
+        for k in (rng.randrange(5, 30), rng.randrange(36, 62), rng.randrange(68, 95)):
+            words[k] = f"other{i}at{k}"
+        rows.append((i, " ".join(words)))
+        rows.append((2000 + i, " ".join([f"template{k}" for k in range(60)] + [f"own{i}at{k}" for k in range(40)])))
+    got = {r.doc_id: r.group_id for r in neardup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i if i >= 2000 else 0 for i, _ in rows}
+
+
 def test_similar_documents_share_a_group(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").toPandas()
     group = {r.doc_id: r.group_id for r in neardup.document_groups(spark, f"{data_root}/sf0.001").collect()}

@@ -21,6 +21,7 @@ from tidewatch.session import materialize, ship_package
 SHINGLE = 5
 SKETCHES = 16
 SIMILARITY = 0.8
+BLOCK = 512  # texts that are compared with each other in one piece
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
@@ -124,6 +125,71 @@ def _banded(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray
     return out
 
 
+def joining_links(texts: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links between components ``a`` and ``b`` that join texts of one set (``seed`` says under which
+    seed they agree). Each text is compared with all others that are not yet joined to it; pairs that agree under an
+    earlier seed belong to that seed's set. If the rows come from two blocks, only pairs across them count.
+
+    Texts that share most with the others go first, since they join many at once."""
+    runs = [np.frombuffer(r, np.uint32).astype(np.uint64) for r in texts["runs"]]
+    sizes = np.array([len(r) for r in runs])
+    starts = np.append(0, np.cumsum(sizes))
+    codes = np.unique(np.concatenate([labelled(r) for r in runs]), return_inverse=True)[1]
+    sketches, seed = np.array(texts["s"].tolist()), int(texts["seed"].iloc[0])
+    component = texts["component"].to_numpy()
+    joined, block = component.copy(), texts["block"].to_numpy()
+    across = len(np.unique(block)) > 1
+    shared = np.add.reduceat(np.bincount(codes)[codes], starts[:-1]) / sizes
+    left, mark, out = np.ones(len(texts), bool), np.zeros(codes.max() + 1, bool), []
+    for i in np.argsort(-shared, kind="stable"):
+        left[i] = False
+        open_ = left & (joined != joined[i]) & ~(sketches[:, :seed] == sketches[i, :seed]).any(1)
+        if across:
+            open_ &= block != block[i]
+        if not open_.any():
+            continue
+        own = codes[starts[i] : starts[i + 1]]
+        mark[own] = True
+        common = np.add.reduceat(mark[codes], starts[:-1], dtype=np.int64)
+        mark[own] = False
+        longer = np.maximum(sizes, sizes[i])
+        limits = ((1 - similarity) * longer + 1e-9).astype(int)
+        at = np.flatnonzero(open_ & (longer - common <= limits))
+        for j in at[within_distance([(runs[i], runs[j]) for j in at], limits[at])]:
+            if joined[j] != joined[i]:
+                joined[joined == joined[j]] = joined[i]
+                out.append((component[i], component[j]))
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def join_components(nodes: DataFrame, runs: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """``components`` (``node``, ``component``) after all pairs of texts that agree under a seed and lie
+    in different components are compared. ``nodes`` has the sketches ``s`` of each ``node``.
+
+    Sets within one component need nothing more. In the others, components that fill a block are
+    split into blocks of their own, which are not paired with each other."""
+    members = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.posexplode("s").alias("seed", "x"))
+    members = members.select("node", "component", "seed", F.xxhash64("x", "seed").alias("key"))
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    # Both texts of a set of two have been compared.
+    sets = sizes.groupBy("key").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts"), F.sum(F.when(F.col("n") < BLOCK, F.col("n"))).alias("small"))
+    sets = sets.where("all > 2 AND parts > 1").select("key", "small")
+    large = F.col("n") >= BLOCK
+    sizes = sizes.join(sets, "key").select("key", "component", F.when(large, F.col("component")).alias("whole"), F.ceil(F.when(large, F.col("n")).otherwise(F.col("small")) / BLOCK).alias("of"))
+    dealt = F.pmod(F.xxhash64(F.when(F.col("whole").isNull(), F.col("component")).otherwise(F.col("node"))), F.col("of"))
+    members = members.join(sizes, ["key", "component"]).withColumn("block", F.xxhash64(F.col("whole").isNull(), "whole", dealt))
+    members = materialize(members.select("key", "seed", "node", "component", "whole", "block"), "open-sets")
+    blocks = members.select("key", "block", "whole").distinct()
+    other = blocks.select("key", F.col("block").alias("b"), F.col("whole").alias("other"))
+    meetings = blocks.join(other, "key").where("block <= b AND (whole IS NULL OR other IS NULL OR whole != other)")
+    meetings = meetings.select("key", F.col("block").alias("a"), "b", F.explode(F.array_distinct(F.array("block", "b"))).alias("block"))
+    texts = members.drop("whole").join(meetings, ["key", "block"]).join(runs, "node").join(nodes, "node")
+    links = texts.groupBy("key", "a", "b").applyInPandas(lambda rows: joining_links(rows, similarity), "a long, b long")
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    all_nodes = nodes.select("node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return all_nodes.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``text_key`` (a hash of the text) and ``group_id`` for every row.
 
@@ -132,9 +198,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     of at most ``1 - similarity`` of the longer one. Texts with equal words are one node, so
     copies are never paired. Texts without words and rows without id stand alone.
 
-    Within a set of texts that agree under a seed, each is compared with one of them; finer
-    sets, which agree under two seeds, are compared with another one. So a set of any size
-    costs two comparisons a text, and a link is missed only if both fail under all seeds."""
+    Within a set of texts that agree under a seed, each is first compared with one of them;
+    finer sets, which agree under two seeds, are compared with another one. That joins most
+    copies at two comparisons a text. Then all pairs of a set that are not joined yet are
+    compared, so a link is missed only if its texts agree under no seed."""
     spark = docs.sparkSession
     ship_package(spark)
 
@@ -179,6 +246,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     # Aligning costs far more than its input's size suggests, so tasks get a number of pairs.
     tasks = max(2 * spark.sparkContext.defaultParallelism, pairs.count() // 2000)
     groups = connected_components(sides.repartition(tasks, "a", "b").mapInPandas(verify, "a long, b long"))
+    groups = join_components(nodes, runs, groups, similarity)
     member = rows.select("doc_id", "text_key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = member.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("group_id"))
     return member.join(first, "component", "left").select("doc_id", "text_key", F.coalesce("group_id", "doc_id").alias("group_id"))
