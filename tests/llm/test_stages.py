@@ -53,3 +53,16 @@ def test_index_with_many_cells(spark):
         score[q] = -np.inf
         right += len(set(np.argsort(-score)[:10].tolist()) & {r.vec_id for r in found if r.query_id == q})
     assert right >= 0.9 * 200
+
+
+def test_vectors_of_several_lengths(spark):
+    """A longer row that stands alone takes nothing from the others, and each length is searched."""
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(0, 1, 8 if i < 60 else 5).tolist()) for i in range(100)] + [(100, [1.0] * 11)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=3).collect()
+    want = set()
+    for q in range(0, 100, 20):
+        others = [(-np.dot(rows[q][1], v), i) for i, v in rows if i != q and len(v) == len(rows[q][1])]
+        want |= {(q, n, i) for n, (_, i) in enumerate(sorted(others)[:3], 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == want

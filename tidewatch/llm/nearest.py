@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewatch.session import materialize, ship_package
 
 BLOCK = 4096
+ANSWER = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass
@@ -81,7 +83,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
     """For every row that ``is_query`` (a condition on ``vec_id``) picks, its ``k`` nearest
     among the cells that hold its ``enough`` nearest vectors: ``query_id``, ``rank``,
     ``vec_id``, ``score``; ties go to the smaller ``vec_id``. Rows that repeat an id and a
-    vector count once. Fewer than ``k`` others give fewer rows.
+    vector count once. Fewer than ``k`` others give fewer rows. Only vectors of the same
+    length have an inner product, so each length has an index of its own.
 
     Equal vectors are one entry that keeps its smallest ids, as many as one answer can need,
     so popular vectors cost no more than others. The centroids are fitted on about
@@ -91,19 +94,24 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
     ship_package(spark)
     rows = usable(vectors).dropDuplicates(["vec_id", "v"]).withColumn("entry", F.xxhash64("v"))
     rows = materialize(rows, "vectors")
+    lengths = rows.groupBy(F.size("v").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_query, 1)).alias("asked"))
+    widths = [r["width"] for r in lengths.where("n > 1 AND asked > 0").orderBy("width").collect()]
+    found = [_nearest_of_length(rows.where(F.size("v") == w), w, is_query, k, enough, centroids, sample) for w in widths]
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], ANSWER)
+
+
+def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: int, centroids: int | None, sample: int) -> DataFrame:
+    """``nearest_vectors`` among prepared rows whose vectors all have ``width`` numbers."""
+    spark = rows.sparkSession
     # The smallest ids of each vector: first within a slice of its rows, then over all.
     ids = rows.select("entry", "vec_id")
     for keys in (["entry", F.pmod(F.xxhash64("vec_id"), F.lit(64))], ["entry"]):
         ids = ids.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("vec_id"))).where(F.col("n") <= k + 1).drop("n")
     ids = ids.groupBy("entry").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     entries = materialize(rows.groupBy("entry").agg(F.first("v").alias("v")).join(ids, "entry"), "entries")
-    stats = entries.agg(F.count(F.lit(1)).alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda t, x: t + x * x)).alias("longest"), F.max(F.size("v")).alias("width")).first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not stats["n"]:
-        return spark.createDataFrame([], schema)
-    longest, width = stats["longest"], stats["width"]
+    stats = entries.agg(F.count(F.lit(1)).alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda t, x: t + x * x)).alias("longest")).first()
+    longest = stats["longest"]
     centroids = centroids or int(np.clip(np.sqrt(stats["n"] / 256), 32, 1024))
-    entries = entries.where(F.size("v") == width)
     picked = entries.where(F.pmod("entry", F.lit(1 << 20)) < min(1.0, sample / stats["n"]) * (1 << 20)).select("v").toPandas()
     x = np.array(picked["v"].tolist() or [[0.0] * width])
     index = MultiIndex(tuple(k_means(h, min(centroids, len(h))) for h in halves(x, longest)), longest, np.zeros(0))
@@ -173,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 819
                 out += [(query, n, i, -s) for n, (s, i) in enumerate(flat[:k], 1)]
             yield pd.DataFrame(out, columns=["query_id", "rank", "vec_id", "score"])
 
-    return asked.join(lists, asked["entry"] == lists["query"]).select("vec_id", "found").mapInPandas(answer, schema)
+    return asked.join(lists, asked["entry"] == lists["query"]).select("vec_id", "found").mapInPandas(answer, ANSWER)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
