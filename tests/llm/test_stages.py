@@ -66,3 +66,16 @@ def test_vectors_of_several_lengths(spark):
         others = [(-np.dot(rows[q][1], v), i) for i, v in rows if i != q and len(v) == len(rows[q][1])]
         want |= {(q, n, i) for n, (_, i) in enumerate(sorted(others)[:3], 1)}
     assert {(r.query_id, r.rank, r.vec_id) for r in found} == want
+
+
+def test_neighbours_among_random_directions(spark):
+    """Without clusters, near cells hold few of the true neighbours, so a query has to visit more."""
+    x = np.random.default_rng(2).normal(0, 1, (6000, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, F.col("vec_id") % 60 == 0, k=10, enough=300, centroids=8).collect()
+    right = 0
+    for q in range(0, 6000, 60):
+        score = x @ x[q]
+        score[q] = -np.inf
+        right += len(set(np.argsort(-score)[:10].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert right >= 0.9 * 1000

@@ -71,6 +71,42 @@ def walk_cells(index: MultiIndex, near: np.ndarray, far: np.ndarray, enough: int
     return cells
 
 
+def needed_depth(entries: DataFrame, queries: DataFrame, index: MultiIndex, k: int, recall: float, tried: int = 256) -> int:
+    """How many vectors a query must visit to meet ``recall`` of its ``k`` nearest: measured for
+    ``tried`` of the queries, which are compared with every entry."""
+    some = queries.orderBy(F.xxhash64("entry", F.lit(7)), "entry").limit(tried).toPandas()
+    if some.empty:
+        return 0
+    x, names = np.array(some["v"].tolist()), some["entry"].to_numpy()
+
+    def best(batches):
+        top, cells = np.full((len(x), k), -np.inf), np.full((len(x), k), -1)
+        for batch in batches:
+            if len(batch):
+                score = x @ np.array(batch["v"].tolist()).T
+                score[names[:, None] == batch["entry"].to_numpy()] = -np.inf
+                top = np.concatenate([top, score], axis=1)
+                cells = np.concatenate([cells, np.broadcast_to(batch["cell"].to_numpy(), score.shape)], axis=1)
+                keep = np.argpartition(-top, k - 1, axis=1)[:, :k]
+                top, cells = np.take_along_axis(top, keep, 1), np.take_along_axis(cells, keep, 1)
+        i, j = np.nonzero(top > -np.inf)
+        yield pd.DataFrame({"query": i, "cell": cells[i, j], "score": top[i, j]})
+
+    order = Window.partitionBy("query").orderBy(F.col("score").desc())
+    true = entries.select("entry", "v", "cell").mapInPandas(best, "query int, cell int, score double")
+    true = true.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).select("query", "cell").toPandas()
+    x = x * (np.sqrt(index.longest) / np.linalg.norm(x, axis=1, keepdims=True))
+    near, far = (distances(h, c) for h, c in zip(halves(x, None), index.centroids))
+    depths = [np.zeros(0)]
+    for query, cells in true.groupby("query")["cell"]:
+        walk = (near[query][:, None] + far[query]).ravel().argsort()
+        before = np.empty(len(walk), np.int64)
+        before[walk] = np.cumsum(index.sizes[walk]) - index.sizes[walk]
+        depths.append(before[cells.to_numpy()] + 1)
+    depths = np.sort(np.concatenate(depths))
+    return int(depths[min(len(depths) - 1, int(recall * len(depths)))]) if len(depths) else 0
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a vector of finite numbers that are not all zero, as ``vec_id``
     and ``v`` (doubles)."""
@@ -79,28 +115,32 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & good).select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 8192, centroids: int | None = None, sample: int = 20_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, enough: int = 8192, centroids: int | None = None, sample: int = 20_000, recall: float = 0.95) -> DataFrame:
     """For every row that ``is_query`` (a condition on ``vec_id``) picks, its ``k`` nearest
-    among the cells that hold its ``enough`` nearest vectors: ``query_id``, ``rank``,
+    among the cells that it visits: ``query_id``, ``rank``,
     ``vec_id``, ``score``; ties go to the smaller ``vec_id``. Rows that repeat an id and a
     vector count once. Fewer than ``k`` others give fewer rows. Only vectors of the same
     length have an inner product, so each length has an index of its own.
 
+    A query visits cells until they hold ``enough`` vectors, and more if a share of ``recall``
+    of the true neighbours needs more; some queries are compared with all vectors to find
+    that out. So directions without clusters are searched widely, at any size of the table.
+
     Equal vectors are one entry that keeps its smallest ids, as many as one answer can need,
     so popular vectors cost no more than others. The centroids are fitted on about
     ``sample`` vectors; every vector is indexed. Their number grows with the root of that of
-    the vectors (32 to 1024 a half), so cells stay small. Large cells are split into blocks."""
+    the vectors (4 to 1024 a half), so a cell holds about a block. Large cells are split into blocks."""
     spark = vectors.sparkSession
     ship_package(spark)
     rows = usable(vectors).dropDuplicates(["vec_id", "v"]).withColumn("entry", F.xxhash64("v"))
     rows = materialize(rows, "vectors")
     lengths = rows.groupBy(F.size("v").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_query, 1)).alias("asked"))
     widths = [r["width"] for r in lengths.where("n > 1 AND asked > 0").orderBy("width").collect()]
-    found = [_nearest_of_length(rows.where(F.size("v") == w), w, is_query, k, enough, centroids, sample) for w in widths]
+    found = [_nearest_of_length(rows.where(F.size("v") == w), w, is_query, k, enough, centroids, sample, recall) for w in widths]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], ANSWER)
 
 
-def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: int, centroids: int | None, sample: int) -> DataFrame:
+def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: int, centroids: int | None, sample: int, recall: float) -> DataFrame:
     """``nearest_vectors`` among prepared rows whose vectors all have ``width`` numbers."""
     spark = rows.sparkSession
     # The smallest ids of each vector: first within a slice of its rows, then over all.
@@ -111,7 +151,7 @@ def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: in
     entries = materialize(rows.groupBy("entry").agg(F.first("v").alias("v")).join(ids, "entry"), "entries")
     stats = entries.agg(F.count(F.lit(1)).alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda t, x: t + x * x)).alias("longest")).first()
     longest = stats["longest"]
-    centroids = centroids or int(np.clip(np.sqrt(stats["n"] / 256), 32, 1024))
+    centroids = centroids or int(np.clip(np.sqrt(stats["n"] / BLOCK), 4, 1024))
     picked = entries.where(F.pmod("entry", F.lit(1 << 20)) < min(1.0, sample / stats["n"]) * (1 << 20)).select("v").toPandas()
     x = np.array(picked["v"].tolist() or [[0.0] * width])
     index = MultiIndex(tuple(k_means(h, min(centroids, len(h))) for h in halves(x, longest)), longest, np.zeros(0))
@@ -127,6 +167,9 @@ def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: in
     filled = materialize(entries.groupBy("cell").count(), "cells")
     for r in filled.toLocalIterator():
         index.sizes[r["cell"]] = r["count"]
+    asked = rows.where(is_query).select("vec_id", "entry")
+    queries = entries.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "v")
+    enough = max(enough, needed_depth(entries, queries, index, k, recall))
     blocks = np.maximum(-(-index.sizes // BLOCK), 1)
     shared = spark.sparkContext.broadcast((index, blocks))
 
@@ -139,8 +182,6 @@ def _nearest_of_length(rows: DataFrame, width: int, is_query, k: int, enough: in
             out = [(e, c, b) for e, p, q in zip(batch["entry"], near, far) for c in walk_cells(index, p, q, enough) for b in range(blocks[c])]
             yield pd.DataFrame(out, columns=["query", "cell", "block"])
 
-    asked = rows.where(is_query).select("vec_id", "entry")
-    queries = entries.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "v")
     visits = materialize(queries.mapInPandas(walk, "query long, cell int, block int"), "visits")
     many = visits.groupBy("cell", "block").count().select("cell", "block", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts"))
 
