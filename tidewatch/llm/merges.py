@@ -14,14 +14,17 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from zlib import crc32
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewatch.llm.workers import prepare_workers
 
@@ -45,27 +48,24 @@ class MergeAutomaton:
 
     def __init__(self, labels: list[bytes], merges: list[tuple[int, int, int]]):
         self.labels = labels
-        self.size = len(labels)
+        self.size, self.longest = len(labels), max(map(len, labels), default=0)
         self.born = [-1] * self.size
         self.left, self.right = [-1] * self.size, [-1] * self.size
         self.known = [False] * self.size
         self.removed: dict[int, int] = {}
         self.arcs: dict[int, bool] = {}
-        self.next: dict[int, int] = {}  # the labels as a tree: node and byte to node
-        self.ends = [-1]  # the token that a node of the tree spells
+        self.tokens: dict[str, int] = {}  # by label, each byte as one character
+        self.starts = ahocorasick.Automaton()  # the same labels, to see how far a word goes along with one
         for token, label in enumerate(labels):
             if len(label) == 1:
-                self._spell(token)
+                self._name(token)
         for step, (first, second, token) in enumerate(merges):
             self._add_gadget(step, first, second, token)
 
-    def _spell(self, token: int) -> None:
-        self.known[token], node = True, 0
-        for byte in self.labels[token]:
-            node = self.next.setdefault(node << 8 | byte, len(self.ends))
-            if node == len(self.ends):
-                self.ends.append(-1)
-        self.ends[node] = token
+    def _name(self, token: int) -> None:
+        label = self.labels[token].decode("latin-1")
+        self.known[token], self.tokens[label] = True, token
+        self.starts.add_word(label, token)
 
     def _add_gadget(self, step: int, first: int, second: int, token: int) -> None:
         """From ``step`` on, state ``first`` has no arc ``second``. The new state has the arcs
@@ -77,7 +77,7 @@ class MergeAutomaton:
             return
         self.removed[first * self.size + second] = step
         self.born[token], self.left[token], self.right[token] = step, first, second
-        self._spell(token)
+        self._name(token)
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` can follow ``state`` after all merges."""
@@ -98,34 +98,36 @@ class MergeAutomaton:
                 state = self.right[state]
 
     def encode(self, word: bytes) -> list[int]:
-        """The tokens of a word. Every beginning of it has one sequence of tokens, hence one
-        state; arcs that spell the bytes from there reach the states further on."""
-        n, step, ends, arcs = len(word), self.next, self.ends, self.arcs
-        states = [-1] * (n + 1)
-        for start in range(n):
-            state, node = states[start], 0
-            for end in range(start + 1, n + 1):
-                node = step.get(node << 8 | word[end - 1])
-                if node is None:
-                    break
-                token = ends[node]
-                if token < 0 or states[end] >= 0:
-                    continue
-                if start:
-                    arc = state * self.size + token
-                    open_arc = arcs.get(arc)
+        """The tokens of a word: the labels of the one path through the automaton that spells
+        it. Long labels are tried first. Every beginning of the word has one state, so a place
+        from which no path leads to the end is left for good."""
+        text, n, size, known, arcs = word.decode("latin-1"), len(word), self.size, self.tokens, self.arcs
+        tokens, left = [], set()
+        start, end, state = 0, self.starts.longest_prefix(text[: self.longest]), -1
+        while start < n:
+            while end > start:
+                token = known.get(text[start:end])
+                if token is not None and end not in left:
+                    if not start:
+                        break
+                    open_arc = arcs.get(state * size + token)
                     if open_arc is None:
                         if len(arcs) >= CACHED_ARCS:
                             arcs.clear()
-                        open_arc = arcs[arc] = self.has_arc(state, token)
-                    if not open_arc:
-                        continue
-                states[end] = token
-        tokens = []
-        while n:
-            tokens.append(states[n])
-            n -= len(self.labels[states[n]])
-        return tokens[::-1]
+                        open_arc = arcs[state * size + token] = self.has_arc(state, token)
+                    if open_arc:
+                        break
+                end -= 1
+            if end > start:
+                tokens.append(token)
+                state, start = token, end
+                end += self.starts.longest_prefix(text[start : start + self.longest])
+            else:
+                left.add(start)
+                end = start - 1
+                start -= len(self.labels[tokens.pop()])
+                state = tokens[-1] if tokens else -1
+        return tokens
 
 
 class TextEncoder:
@@ -148,9 +150,9 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes | None:
         """The ids of a word, or None if it holds a character without a known class."""
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+        if not word.isprintable() and any(unicodedata.category(c) == "Cn" for c in word):
             return None
-        ids = np.array(self.automaton.encode(word.encode()), "<i4").tobytes()
+        ids = array("i", self.automaton.encode(word.encode())).tobytes()
         if len(word) <= 64:
             if len(self.seen) >= CACHED_WORDS:
                 self.seen.clear()
@@ -160,8 +162,6 @@ class TextEncoder:
     def _split_otherwise(self, text: str) -> bytes:
         """Characters that Unicode had not assigned when the tokenizer was built may have
         become letters since, so texts with them are split by the tokenizer's own rule."""
-        from tokenizers.pre_tokenizers import ByteLevel
-
         spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return b"".join(np.array(self.automaton.encode(text[a:b].encode()), "<i4").tobytes() for _, (a, b) in spans)
 
