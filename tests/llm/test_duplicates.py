@@ -93,8 +93,9 @@ def test_components(spark):
     assert got == {n: root(n) for a, b in edges if a != b for n in (a, b)}
 
 
-@pytest.mark.parametrize("width", [3, 13, 30])
-def test_repeats_as_by_brute_force(corpus, split_words, width):
+@pytest.mark.parametrize(("width", "common"), [(3, 50_000), (13, 50_000), (13, 1), (30, 20)])
+def test_repeats_as_by_brute_force(monkeypatch, corpus, split_words, width, common):
+    monkeypatch.setattr(passages, "COMMON_WINDOWS", common)
     rows = [(r.doc_id, r.text) for r in corpus.collect()]
     first = {}
     for doc_id, text in rows:

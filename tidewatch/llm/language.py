@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import textarrays as ta
-from tidewatch.session import ship_package
+from tidewatch.llm.workers import prepare_workers
 
 FEATURES = 1 << 12
 UNKNOWN = "und"
@@ -118,7 +118,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
     """Train on about ``per_language`` whole texts of each language, those whose ``key``
     hashes lowest. Rows without text or language are left out; with no row left the
     model knows no language. Only fixed-size feature vectors reach the driver."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key)).alias("h")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
@@ -145,7 +145,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
 def language_of(spark: SparkSession, model: LanguageModel, text: Column, margin: float = 0.02) -> Column:
     """A struct of the predicted language, its score (0 to 1) and whether the two nearest
     languages lie within ``margin``. A text that is null or has no letter is ``und``."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(RESULT)

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import textarrays as ta
 from tidewatch.llm.hashbits import hash_bitmap, may_contain
-from tidewatch.session import materialize, ship_package
+from tidewatch.llm.workers import prepare_workers
+from tidewatch.session import materialize
+
+COMMON_WINDOWS = 50_000
 
 
 def doubling_lengths(words: int, shortest: int = 4) -> list[int]:
@@ -66,7 +69,8 @@ def level_windows(hashes: np.ndarray, owner: np.ndarray, lengths: list[int], fil
 
 def first_documents(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) -> DataFrame:
     """The hash ``h`` of every window of the level ``len(filters)`` that starts in more than
-    one document, with the smallest ``doc_id``. ``docs``: ``doc_id`` (long), ``text``."""
+    one document, with the smallest ``doc_id`` as ``first`` and ``seen``, a count that grows
+    with the places it has. ``docs``: ``doc_id`` (long), ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     final = len(filters) == len(lengths) - 1
 
@@ -85,37 +89,60 @@ def first_documents(docs: DataFrame, lengths: list[int], filters: list[np.ndarra
                 more = low < high  # one row a window, a second one only where documents differ
                 yield pd.DataFrame({"h": np.concatenate([windows[cut], windows[cut][more]]), "doc": np.concatenate([low, high[more]])})
 
-    seen = docs.mapInPandas(count, "h long, doc long").groupBy("h").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    seen = docs.mapInPandas(count, "h long, doc long").groupBy("h").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("seen"))
     return seen.where("first < last").drop("last")
 
 
+def commonest(firsts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and first documents of the windows that make more than one in
+    ``most`` of all that ``firsts`` has seen. There can be no more than ``most`` of them."""
+    total = firsts.agg(F.sum("seen")).first()[0] or 0
+    found = firsts.where(F.col("seen") * most > total).where("seen > 2").select("h", "first").toPandas().sort_values("h")
+    return found["h"].to_numpy(np.int64), found["first"].to_numpy(np.int64)
+
+
 def repeated_starts(docs: DataFrame, words: int = 13) -> DataFrame:
     """Where a window of ``words`` words starts that also starts in a document with a
     smaller id: ``doc_id``, ``text_key`` (a hash of the text, for ids that occur twice)
-    and ``starts`` (word positions, a list per piece of text)."""
+    and ``starts`` (word positions, a list per piece of text).
+
+    Windows meet their first document in a join. The commonest ones are decided before it,
+    so a passage that a large part of all documents share does not come to one task."""
     spark = docs.sparkSession
-    ship_package(spark)
-    schema = "h long, doc_id long, text_key long, pos int"
+    prepare_workers(spark)
+    schema = "h long, doc_id long, text_key long, pos int, repeated boolean"
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lengths, filters = doubling_lengths(words), []
     for _ in lengths[:-1]:
         filters.append(hash_bitmap(first_documents(known, lengths, filters), "h"))
         if not filters[-1].any():
             return spark.createDataFrame([], "doc_id long, text_key long, starts array<int>")
-    shared = spark.sparkContext.broadcast(filters)
+    firsts = materialize(first_documents(known, lengths, filters), "repeated-windows")
+    shared = spark.sparkContext.broadcast((filters, *commonest(firsts, COMMON_WINDOWS)))
 
     def windows(batches):
+        filters, common, common_first = shared.value
         for batch in batches:
             texts, ids, keys = batch["text"].tolist(), batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for a, b in ta.blocks(texts):
                 hashes, owner, _, _, first = ta.words_of(texts[a:b], "word")
-                at, h = level_windows(hashes, owner, lengths, shared.value, True)
-                if len(at):
-                    doc = owner[at]
-                    yield pd.DataFrame({"h": h.view(np.int64), "doc_id": ids[a:b][doc], "text_key": keys[a:b][doc], "pos": (at - first[doc]).astype(np.int32)})
+                at, h = level_windows(hashes, owner, lengths, filters, True)
+                if not len(at):
+                    continue
+                h, doc = h.view(np.int64), owner[at]
+                place = np.minimum(np.searchsorted(common, h), max(len(common) - 1, 0))
+                decided = common[place] == h if len(common) else np.zeros(len(h), bool)
+                repeated = decided.copy()
+                repeated[decided] = common_first[place[decided]] < ids[a:b][doc[decided]]
+                pos = (at - first[doc]).astype(np.int32)
+                # A decided window meets nothing in the join and needs no common task.
+                h = np.where(decided, ta.mix(keys[a:b][doc] ^ pos).view(np.int64), h)
+                rows = pd.DataFrame({"h": h, "doc_id": ids[a:b][doc], "text_key": keys[a:b][doc], "pos": pos, "repeated": repeated})
+                yield rows[repeated | ~decided]
 
     candidates = known.withColumn("text_key", F.xxhash64("text")).mapInPandas(windows, schema)
-    return candidates.join(first_documents(known, lengths, filters), "h").where("first < doc_id").groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("starts"))
+    repeated = candidates.join(firsts.drop("seen"), "h", "left").where("repeated OR first < doc_id")
+    return repeated.groupBy("doc_id", "text_key").agg(F.collect_list("pos").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, words: int = 13) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
