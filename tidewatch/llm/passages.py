@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,19 +68,19 @@ def level_windows(hashes: np.ndarray, owner: np.ndarray, lengths: list[int], fil
     return at, windows
 
 
-def first_documents(docs: DataFrame, lengths: list[int], filters: list[np.ndarray]) -> DataFrame:
+def first_documents(docs: DataFrame, lengths: list[int], filters: list[Broadcast]) -> DataFrame:
     """The hash ``h`` of every window of the level ``len(filters)`` that starts in more than
     one document, with the smallest ``doc_id`` as ``first`` and ``seen``, a count that grows
     with the places it has. ``docs``: ``doc_id`` (long), ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
     final = len(filters) == len(lengths) - 1
 
     def count(batches):
+        bitmaps = [f.value for f in filters]
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for a, b in ta.blocks(texts):
                 hashes, owner, *_ = ta.words_of(texts[a:b], "word")
-                at, windows = level_windows(hashes, owner, lengths, shared.value, final)
+                at, windows = level_windows(hashes, owner, lengths, bitmaps, final)
                 if not len(windows):
                     continue
                 order = np.argsort(windows)
@@ -114,19 +115,20 @@ def repeated_starts(docs: DataFrame, words: int = 13) -> DataFrame:
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lengths, filters = doubling_lengths(words), []
     for _ in lengths[:-1]:
-        filters.append(hash_bitmap(first_documents(known, lengths, filters), "h"))
-        if not filters[-1].any():
+        bitmap = hash_bitmap(first_documents(known, lengths, list(filters)), "h")
+        filters.append(spark.sparkContext.broadcast(bitmap))
+        if not bitmap.any():
             return spark.createDataFrame([], "doc_id long, text_key long, starts array<int>")
     firsts = materialize(first_documents(known, lengths, filters), "repeated-windows")
-    shared = spark.sparkContext.broadcast((filters, *commonest(firsts, COMMON_WINDOWS)))
+    decisions = spark.sparkContext.broadcast(commonest(firsts, COMMON_WINDOWS))
 
     def windows(batches):
-        filters, common, common_first = shared.value
+        bitmaps, (common, common_first) = [f.value for f in filters], decisions.value
         for batch in batches:
             texts, ids, keys = batch["text"].tolist(), batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for a, b in ta.blocks(texts):
                 hashes, owner, _, _, first = ta.words_of(texts[a:b], "word")
-                at, h = level_windows(hashes, owner, lengths, filters, True)
+                at, h = level_windows(hashes, owner, lengths, bitmaps, True)
                 if not len(at):
                     continue
                 h, doc = h.view(np.int64), owner[at]
