@@ -86,13 +86,14 @@ def dedup_exact(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_event(events: DataFrame) -> DataFrame:
+def latest_per_event(events: DataFrame, along: Sequence[str] = ()) -> DataFrame:
     """Newest row of each event_id: latest timestamp, then largest value (NaN first,
-    null last), then largest event_type."""
+    null last), then largest event_type. ``along`` names further columns to keep, each of
+    which is equal in all rows of an id."""
     return (
-        events.groupBy("event_id")
+        events.groupBy("event_id", *along)
         .agg(_best("timestamp", "value", "event_type").alias("best"))
-        .select("event_id", "best.event_type", "best.timestamp", "best.value")
+        .select("event_id", "best.event_type", "best.timestamp", "best.value", *along)
     )
 
 

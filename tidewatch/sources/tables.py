@@ -12,22 +12,32 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
     def __init__(self, root: str, fmt: str = "parquet"):
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # -- reads ---------------------------------------------------------------------
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, evolving: bool = True) -> DataFrame:
+        """The table's rows. Merging the schemas of all files opens every one of them;
+        ``evolving=False`` spares that for tables whose columns never change, and reads their
+        schema from the files once."""
         reader = spark.read.format(self.fmt)
-        if self.fmt == "parquet":
+        if self.fmt == "parquet" and evolving:
             reader = reader.option("mergeSchema", "true")
-        return reader.load(self.path(name))
+        elif self.fmt == "parquet" and name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        rows = reader.load(self.path(name))
+        if not evolving:
+            self._schemas[name] = rows.schema
+        return rows
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         try:
@@ -46,6 +56,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that ``df`` has rows for and leave all others untouched.
+        Repeating it with the same rows changes nothing."""
+        writer = df.write.mode("overwrite").format(self.fmt).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).save(self.path(name))
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Append rows; new columns are admitted and older rows read them as null."""
         writer = df.write.mode("append").format(self.fmt)
