@@ -40,6 +40,7 @@ STORED_RAG_COLUMNS = [
     "confidence", "related_incident", "recommended_action", "source_document", "rag_context", "structured_output_valid",
     "error_message", "llm_model", "prompt_version", "enrichment_ts",
 ]
+JUDGED_TEXTS = ["event_summary", "risk_explanation"]  # kept beside them for the judge
 JUDGED_COLUMNS = [
     "request_id", "event_id", "explanation_id", "source_document", "related_incident", "risk_level", "rag_context",
     "relevance_score", "groundedness_score", "completeness_score", "overall_quality_score", "hallucination_risk",
@@ -67,7 +68,7 @@ def store_rag_replies(validated: DataFrame, scored: DataFrame, chunks: DataFrame
     ``context_documents``."""
     with_terms = materialize(rt.retrieval_terms(attach_replies(validated, scored)), "replied-events")
     found = rt.retrieve_context(with_terms, chunks).withColumnsRenamed({"context": "rag_context", "documents": "context_documents"})
-    store.append(found.select(*STORED_RAG_COLUMNS, "context_documents"), "gold_events_enriched_rag")
+    store.append(found.select(*STORED_RAG_COLUMNS, *JUDGED_TEXTS, "context_documents"), "gold_events_enriched_rag")
     return store.read(validated.sparkSession, "gold_events_enriched_rag").select(*STORED_RAG_COLUMNS)
 
 
@@ -142,19 +143,19 @@ def judge_rag_outputs(
     store: TableStore,
     client_factory: en.ClientFactory,
     judge_model: str,
-    k: int = 5,
+    k: int | None = None,
     as_of: dt.datetime | None = None,
 ) -> DataFrame:
-    """Judge the ``k`` newest valid grounded explanations and replace
+    """Judge the stored valid grounded explanations, or only the ``k`` newest, and replace
     ``ai_quality_eval_metrics``."""
     rag = store.read(spark, "gold_events_enriched_rag").where(F.col("structured_output_valid"))
     order = [F.col("enrichment_ts").desc_nulls_last(), F.col("event_id")]
-    picked = rag.orderBy(*order).limit(k)
+    picked = (rag if k is None else rag.orderBy(*order).limit(k)).withColumnRenamed("request_id", "explanation_id")
     answered = en.complete_prompts(en.render_prompts(picked, en.JUDGE_PROMPT), client_factory)
-    keep = ["event_id", "source_document", "related_incident", "risk_level", "raw_response", "request_error"]
+    keep = ["explanation_id", "event_id", "source_document", "related_incident", "risk_level", "raw_response", "request_error"]
     judged = en.merge_request_error(rp.validate_replies(answered.select(*keep), rp.JUDGEMENT, keep=keep))
     out = judged.select(
-        "event_id", "source_document", "related_incident", "risk_level",
+        "explanation_id", "event_id", "source_document", "related_incident", "risk_level",
         "relevance_score", "groundedness_score", "completeness_score",
         F.when(F.col("structured_output_valid"), rp.overall_quality(judged)).alias("overall_quality_score"),
         "hallucination_risk", "hallucination_detected", "evaluation_summary", "recommended_improvement",

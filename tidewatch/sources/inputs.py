@@ -7,7 +7,10 @@ are lazy; Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -70,6 +73,27 @@ def knowledge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "knowledge_files")
 
 
+def document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` with the columns of ``knowledge_files``; ``path`` starts
+    below the folder and ``content`` is read as UTF-8.
+
+    Spark lists empty files but reads none of them. They are added from the list, without
+    ``modified_at``."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    read = files.select(
+        F.substring("path", len(root.toString()) + 2, 1 << 30).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("content"),
+    )
+    start = len(root.toUri().getPath()) + 1
+    listed = spark.createDataFrame([(unquote(urlparse(file).path)[start:],) for file in files.inputFiles()], "path string")
+    empty = listed.join(read.select("path"), "path", "left_anti")
+    return read.unionByName(empty.withColumns({"size_bytes": F.lit(0).cast("long"), "content": F.lit("")}), allowMissingColumns=True)
+
+
 def model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "model_replies")
 
