@@ -120,14 +120,14 @@ def test_grouped_ranks_match_numpy(spark):
 def test_day_offsets_agree_between_methods(spark):
     import datetime as dt
 
-    from tidewatch.plans.anomaly import day_offsets
+    from tidewatch.plans.anomaly import day_quantiles
 
     rng = np.random.RandomState(8)
     rows = [(dt.date(2026, 11, 1 + g), float(x)) for g in range(3) for x in rng.normal(-0.5, 0.05, 2000 + 300 * g)]
     raw = spark.createDataFrame(rows, "run_date date, raw double")
     sizes = {r.run_date: r.n for r in raw.groupBy("run_date").agg(F.count("*").alias("n")).collect()}
     exact = {r.run_date: r.offset for r in raw.groupBy("run_date").agg(F.percentile("raw", 0.1).alias("offset")).collect()}
-    searched = {r.run_date: r.offset for r in day_offsets(raw, sizes, 0.1).collect()}
+    searched = {day: values[0] for day, values in day_quantiles(raw, "raw", sizes, [0.1]).items()}
     for d in sizes:
         assert math.isclose(exact[d], searched[d], rel_tol=0, abs_tol=1e-12)
 

@@ -20,6 +20,7 @@ Scoring
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +65,7 @@ class Forest:
     offset: float
     training_rows: int
     settings: ForestSettings
+    training_scores: DataFrame | None = None  # the training rows with their ``raw_score``
 
 
 def average_path_length(k: np.ndarray | float) -> np.ndarray:
@@ -229,26 +231,35 @@ def smallest_hash_rows(keyed: DataFrame, params: DataFrame, group_cols: list[str
         boost *= 2.0
 
 
-def tree_samples(features: DataFrame, settings: ForestSettings, n: int) -> tuple[DataFrame, int]:
-    """Rows assigned to trees: ``(tree_id, pos, f0, f1)``, ``m`` rows per tree.
+def nested_samples(features: DataFrame, choices: Sequence[ForestSettings], n: int) -> dict[int, tuple[DataFrame, int]]:
+    """For each of several sample sizes, by ``max_samples``, the rows assigned to trees,
+    ``(tree_id, pos, f0, f1)``, and their number ``m`` per tree.
 
-    Sampling keys hash every column of the row with the seed, so the draw depends only
-    on the data and the seed.
+    Sampling keys hash every column of the row with the seed, so the draw depends only on
+    the data and the seed. The rows are picked once; smaller samples are its first rows.
+    The choices differ in nothing but the sample size.
     """
-    m = min(settings.max_samples, n)
-    take = min(settings.trees * m, n)
-    spark = features.sparkSession
-    key = F.xxhash64(F.lit(settings.seed), *[F.col(c) for c in features.columns])
+    trees, seed, spark = choices[0].trees, choices[0].seed, features.sparkSession
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in features.columns])
     keyed = features.select(
         F.lit(0).alias("_g"), key.alias("h"), F.col("value").alias("f0"), F.col("timestamp_unix").cast("double").alias("f1")
     )
-    params = spark.createDataFrame([(0, n, take)], "_g int, n long, take long")
+    most = min(trees * max(s.max_samples for s in choices), trees * n, n)
+    params = spark.createDataFrame([(0, n, most)], "_g int, n long, take long")
     picked = smallest_hash_rows(keyed, params, ["_g"], ["f0", "f1"]).select("pos", "f0", "f1")
-    slots = spark.range(settings.trees * m).select(
-        (F.col("id") / m).cast("int").alias("tree_id"), (F.col("id") % take).alias("pos")
-    )
-    # Both sides hold at most trees * max_samples rows.
-    return slots.join(F.broadcast(picked), "pos"), m
+    out = {}
+    for settings in choices:
+        m = min(settings.max_samples, n)
+        take = min(trees * m, n)
+        slots = spark.range(trees * m).select((F.col("id") / m).cast("int").alias("tree_id"), (F.col("id") % take).alias("pos"))
+        # Both sides hold at most trees * max_samples rows.
+        out[settings.max_samples] = slots.join(F.broadcast(picked), "pos"), m
+    return out
+
+
+def tree_samples(features: DataFrame, settings: ForestSettings, n: int) -> tuple[DataFrame, int]:
+    """The rows assigned to the trees of one forest, as from ``nested_samples``."""
+    return nested_samples(features, [settings], n)[settings.max_samples]
 
 
 def grow_trees(samples: DataFrame, settings: ForestSettings, m: int, group_cols: list[str] = ()) -> DataFrame:
@@ -306,6 +317,26 @@ class _PackedForest:
         return total / self.trees
 
 
+def raw_of_paths(forest: _PackedForest, x: np.ndarray, m: int) -> np.ndarray:
+    """``-2^(-mean path / c(m))`` for each row, or -0.5 when ``m = 1``."""
+    if m <= 1:
+        return np.full(len(x), -0.5)
+    return -np.power(2.0, -forest.mean_path(x) / float(average_path_length(m)))
+
+
+def raw_under_all(features: DataFrame, scorers: dict[str, ForestScorer]) -> DataFrame:
+    """Append the raw scores under several forests in one pass, a column for each."""
+    forests = {name: (s.packed, s.m) for name, s in scorers.items()}
+    schema = T.StructType(features.schema.fields + [T.StructField(name, T.DoubleType()) for name in forests])
+
+    def score(batches):
+        for pdf in batches:
+            x = np.column_stack([pdf["value"].to_numpy(dtype="float64"), pdf["timestamp_unix"].to_numpy(dtype="float64")])
+            yield pdf.assign(**{name: raw_of_paths(packed.value, x, m) for name, (packed, m) in forests.items()})
+
+    return features.mapInPandas(score, schema)
+
+
 class ForestScorer:
     """Routes rows through a forest whose node table was collected and broadcast once;
     reuse one scorer for many DataFrames (micro-batches, slices) of the same forest.
@@ -316,29 +347,12 @@ class ForestScorer:
     def __init__(self, spark: SparkSession, nodes: DataFrame, m: int, trees: int):
         ship_package(spark)
         self.m = m
-        self.norm = float(average_path_length(m)) if m > 1 else 0.0
         frame = nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child", "leaf_size")
         self.packed = spark.sparkContext.broadcast(_PackedForest(frame.toPandas(), trees))
 
     def raw(self, features: DataFrame, out: str = "raw_score") -> DataFrame:
-        """Append ``raw = -2^(-mean path / c(m))`` (or -0.5 when ``m = 1``)."""
-        packed, m, norm = self.packed, self.m, self.norm
-        schema = T.StructType(features.schema.fields + [T.StructField(out, T.DoubleType())])
-
-        def score(batches):
-            forest = packed.value
-            for pdf in batches:
-                if m <= 1:
-                    raw = np.full(len(pdf), -0.5)
-                else:
-                    x = np.column_stack(
-                        [pdf["value"].to_numpy(dtype="float64"), pdf["timestamp_unix"].to_numpy(dtype="float64")]
-                    )
-                    raw = -np.power(2.0, -forest.mean_path(x) / norm)
-                pdf[out] = raw
-                yield pdf
-
-        return features.mapInPandas(score, schema)
+        """Append the raw score as the column ``out``."""
+        return raw_under_all(features, {out: self})
 
 
 def raw_scores(features: DataFrame, nodes: DataFrame, m: int, trees: int, out: str = "raw_score") -> DataFrame:
@@ -351,25 +365,30 @@ def fit_forest(features: DataFrame, settings: ForestSettings = ForestSettings(),
 
     The input is read three times (count, sampling, offset scoring); it is written
     once unless the caller has already materialised it. The node table and the raw
-    training scores are written once as well.
+    training scores are written once as well; the latter keep all columns, so whoever wants
+    the training rows scored need not send them through the forest again.
     """
     if materialize_input:
         features = materialize(features, "forest-input")
     n = features.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
-    samples, m = tree_samples(features, settings, n)
+    samples, m = tree_samples(features.select(*[c for c in ("event_id", "value", "timestamp_unix") if c in features.columns]), settings, n)
     nodes = materialize(grow_trees(samples, settings, m), "forest-nodes")
-    raw = materialize(raw_scores(features.select("value", "timestamp_unix"), nodes, m, settings.trees), "forest-raw")
+    raw = materialize(raw_scores(features, nodes, m, settings.trees), "forest-raw")
     offset = exact_quantile(raw, "raw_score", settings.contamination)
-    return Forest(nodes=nodes, sample_size=m, offset=float(offset), training_rows=n, settings=settings)
+    return Forest(nodes=nodes, sample_size=m, offset=float(offset), training_rows=n, settings=settings, training_scores=raw)
+
+
+def above_offset(raw: DataFrame, offset: float, column: str = "raw_score") -> DataFrame:
+    """``anomaly_score = raw - offset`` and ``anomaly_flag`` (-1 anomaly, 1 normal) in place of
+    the raw score."""
+    s = F.col(column) - F.lit(offset)
+    flag = F.when(s < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
+    return raw.withColumns({"anomaly_score": s, "anomaly_flag": flag}).drop(column)
 
 
 def score(features: DataFrame, forest: Forest, scorer: ForestScorer | None = None) -> DataFrame:
-    """``anomaly_score = raw - offset`` and ``anomaly_flag`` (-1 anomaly, 1 normal)."""
+    """The rows with ``anomaly_score`` and ``anomaly_flag`` under a fitted forest."""
     scorer = scorer or ForestScorer(features.sparkSession, forest.nodes, forest.sample_size, forest.settings.trees)
-    raw = scorer.raw(features, "_raw")
-    s = F.col("_raw") - F.lit(forest.offset)
-    return raw.withColumn("anomaly_score", s).withColumn(
-        "anomaly_flag", F.when(s < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    ).drop("_raw")
+    return above_offset(scorer.raw(features, "_raw"), forest.offset, "_raw")

@@ -9,6 +9,7 @@ values, whatever the size of the column.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,17 +73,22 @@ def value_at_rank(values: DataFrame, rank: int, **kwargs) -> float:
     return values_at_ranks(values, [rank], **kwargs)[0]
 
 
-def exact_quantile(df: DataFrame, column: str, q: float, **kwargs) -> float | None:
-    """Linearly interpolated quantile ``q`` of a column (as NumPy's default method);
-    None when the column has no non-null value."""
+def exact_quantiles(df: DataFrame, column: str, levels: Sequence[float], **kwargs) -> list[float | None]:
+    """Linearly interpolated quantiles of a column (as NumPy's default method), found in one
+    search; None when the column has no non-null value."""
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     n = values.count()
     if n == 0:
-        return None
-    pos = q * (n - 1)
-    lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-    a, b = values_at_ranks(values, [lo_rank, hi_rank], n=n, **kwargs)
-    return a + (b - a) * (pos - lo_rank)
+        return [None] * len(levels)
+    places = [q * (n - 1) for q in levels]
+    ranks = sorted({rank for p in places for rank in (math.floor(p), math.ceil(p))})
+    at = dict(zip(ranks, values_at_ranks(values, ranks, n=n, **kwargs)))
+    return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p - math.floor(p)) for p in places]
+
+
+def exact_quantile(df: DataFrame, column: str, q: float, **kwargs) -> float | None:
+    """One quantile as from ``exact_quantiles``."""
+    return exact_quantiles(df, column, [q], **kwargs)[0]
 
 
 def top_rows(df: DataFrame, n: int, key: str, tie_order: list) -> DataFrame:

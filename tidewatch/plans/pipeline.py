@@ -32,9 +32,7 @@ def run_messages_to_impact(
     reviewer: str = "ops_reviewer",
 ) -> DataFrame:
     run_hourly_ingest(spark, data_dir, store, as_of)
-    features = ev.event_features(read_silver(spark, store))
-    version = anomaly.train_and_register(spark, features, store)
-    gold = anomaly.score_to_gold(spark, features, store, version)
+    gold = anomaly.train_and_score_to_gold(spark, ev.event_features(read_silver(spark, store)), store)
     store.overwrite(knowledge.chunk_rows(spark, data_dir), "knowledge_chunks")
     chunks = store.read(spark, "knowledge_chunks")
     explained = enrich.rag_enrich_anomalies(gold, chunks, store, client_factory, model, as_of=as_of)
