@@ -20,9 +20,9 @@ def test_languages_of_held_out_documents(spark, data_root, corpus):
 
 def test_misspelled_and_quoted_terms():
     automaton = toxicity.build_automaton(["idiot", "scum", "moron"], ["lowei"], frozenset(["moron"]))
-    texts = ["you idiot", "you idoit", "an idiots idio idiut", "iidiot", "skum scum", "moro moron", "loweixyz lowe", 'he said "idiot" to us', "idxyt", ""]
+    texts = ["you idiot", "you idoit", "an idiots idio idiut", "iidiot", "skum scum", "moro moron", "loweixyz lowe", 'he said "idiot" to us', "idxyt", "", "scvm 1diot", "cum diot xidiot"]
     got = toxicity.term_features(automaton, texts)[:, -3:].astype(int).tolist()
-    assert got == [[1, 0, 0], [0, 1, 0], [0, 3, 0], [0, 1, 0], [1, 0, 0], [1, 0, 0], [1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
+    assert got == [[1, 0, 0], [0, 1, 0], [0, 3, 0], [0, 1, 0], [1, 1, 0], [1, 0, 0], [1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0], [0, 2, 0], [0, 3, 0]]
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,8 @@ RESULT = "score double, exact int, misspelled int, quoted int"
 QUOTES = "\"“”„«»"
 STEM_LETTERS = range(4, 9)
 EXACT, FUZZY = 1, 2
-MIN_FUZZY = 5
+MIN_FUZZY = 4
+MOST_NEIGHBOURS = 4  # ordinary words one edit from a term that may still be misspelled
 #: Weights that hold where labels are too few to say otherwise: bias, exact, misspelled
 #: and quoted terms (logarithms of one plus their number), crowding, share of all words.
 PRIOR = np.array([-3.0, 6.0, 5.0, 0.5, 1.0, 1.0])
@@ -43,12 +44,13 @@ class Automaton:
     accept: np.ndarray
     any_end: np.ndarray
     misspelled: dict[int, list[str]]  # by final state, the words that are one edit away
+    ordinary: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # hashes of words that are one edit away but harmless
 
 
 def build_automaton(words: list[str], stems: list[str], exact_only: frozenset = frozenset()) -> Automaton:
     """Words of ``MIN_FUZZY`` letters or more, but for those in ``exact_only``, also match
-    at one edit (a letter added, left out, changed, or two neighbours swapped) after the
-    first letter; stems match exactly."""
+    at one edit (a letter added, left out, changed, or two neighbours swapped); stems match
+    exactly."""
     children, ends, stem_ends = [{}], {}, set()
     lenient = [False]  # whether the subtree has a word that may be misspelled
     for entries, is_stem in ((words, False), (stems, True)):
@@ -65,6 +67,7 @@ def build_automaton(words: list[str], stems: list[str], exact_only: frozenset =
                 stem_ends.add(node)
             else:
                 ends[node] = entry
+    lenient[0] = any(lenient)
     letters = sorted({c for e in (*words, *stems) for c in e})
     classes = np.zeros(0x110000, np.int16)
     for k, letter in enumerate(letters, 1):
@@ -72,7 +75,7 @@ def build_automaton(words: list[str], stems: list[str], exact_only: frozenset =
 
     def spread(items: set) -> frozenset:
         """Adds what one left-out letter reaches."""
-        more = {(child, 1, "") for node, edits, wait in items if not edits and not wait and node for child in children[node].values() if lenient[child]}
+        more = {(child, 1, "") for node, edits, wait in items if not edits and not wait for child in children[node].values() if lenient[child]}
         return frozenset(items | more)
 
     def step(state: frozenset, letter: str) -> frozenset:
@@ -84,7 +87,7 @@ def build_automaton(words: list[str], stems: list[str], exact_only: frozenset =
                 continue
             if letter in children[node]:
                 out.add((children[node][letter], edits, ""))
-            if edits or not node or not lenient[node]:
+            if edits or not lenient[node]:
                 continue
             out.add((node, 1, ""))
             for first, child in children[node].items():
@@ -93,7 +96,7 @@ def build_automaton(words: list[str], stems: list[str], exact_only: frozenset =
                     out.add((children[child][letter], 1, first))
         return spread({x for x in out if not x[1] or lenient[x[0]]})
 
-    start = frozenset({(0, 0, "")})
+    start = spread({(0, 0, "")})
     number, queue, rows = {frozenset(): 0, start: 1}, [start], {}
     while queue:
         state = queue.pop()
@@ -134,6 +137,9 @@ def match_words(automaton: Automaton, codes: np.ndarray, starts: np.ndarray, end
         kind[alive], last[alive] = found, state
         go = (state > 0) & ~over & (automaton.any_end[state] == 0)
         alive, state, at = alive[go], state[go], at[go]
+    fuzzy = np.flatnonzero(kind == FUZZY)
+    if len(fuzzy) and len(automaton.ordinary):
+        kind[fuzzy[np.isin(ta.run_hashes(codes, starts[fuzzy], ends[fuzzy]), automaton.ordinary)]] = 0
     return kind, last
 
 
@@ -261,16 +267,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most
 
     def near_misses(batches):
         for batch in batches:
-            states = []
+            found = []
             for text in batch.loc[batch["toxic"] == 0, "text"]:
                 codes, _ = ta.code_points([text.lower()])
-                kind, last = match_words(first, codes, *ta.word_bounds(codes, "alnum"))
-                states += np.unique(last[kind == FUZZY]).tolist()
-            yield pd.DataFrame({"state": pd.Series(states, dtype="int32")})
-
-    # A term whose misspellings are ordinary words of clean documents only counts as written.
-    ordinary = sample.mapInPandas(near_misses, "state int").groupBy("state").count().where("count > 1").collect()
-    automaton = build_automaton(words, stems, frozenset(w for r in ordinary for w in first.misspelled[r["state"]]))
+                starts, ends = ta.word_bounds(codes, "alnum")
+                kind, last = match_words(first, codes, starts, ends)
+                fuzzy = kind == FUZZY
+                h = ta.run_hashes(codes, starts[fuzzy], ends[fuzzy]).view(np.int64)
+                found += set(zip(last[fuzzy].tolist(), h.tolist()))
+            yield pd.DataFrame(found, columns=["state", "h"])
+
+    # Words of clean documents are no misspellings. A term with many such neighbours is too
+    # close to ordinary language and only counts as written.
+    near = sample.mapInPandas(near_misses, "state int, h long").groupBy("state", "h").count().toPandas()
+    neighbours = Counter(word for state in near["state"] for word in first.misspelled[state])
+    automaton = build_automaton(words, stems, frozenset(w for w, n in neighbours.items() if n > MOST_NEIGHBOURS))
+    automaton.ordinary = near.loc[near["count"] > 1, "h"].to_numpy(np.int64).view(np.uint64)
 
     def features(batches):
         for batch in batches:
