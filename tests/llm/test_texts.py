@@ -1,6 +1,8 @@
+import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.llm import decontaminate, fluency, language, personal, toxicity
@@ -77,9 +79,43 @@ def test_fluency_prefers_the_order_it_has_seen(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choice(["one two three four", "red green blue black"]) for _ in range(30)) for _ in range(300)]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
-    frequent = fluency.frequent_words(rows)
+    frequent = fluency.frequent_words(fluency.count_words(rows))
     network = fluency.train_network(rows, frequent)
     test = spark.createDataFrame([(0, "one two three four red green blue black"), (1, "two blue one four green black three red"), (2, ""), (3, None)], "k int, text string")
     got = [r.r for r in test.coalesce(1).select("k", fluency.fluency(spark, network, frequent, F.col("text")).alias("r")).orderBy("k").collect()]
     assert got[0].log_likelihood > got[1].log_likelihood + 3 and got[0].n_words == 8
     assert [(r.log_likelihood, r.n_words) for r in got[2:]] == [(0.0, 0)] * 2
+
+
+def test_network_learns_and_scores_as_written_plainly():
+    rng = random.Random(4)
+    network, entries = fluency.Network.new(), fluency.Entries(["a", "b", "c"])
+    ids, at, _, shared = entries.of([" ".join(rng.choice("abcdefgh") for _ in range(50)), "", "a d"])
+    assert shared[1:] == [[], ["d"]]
+
+    def plain(i):
+        h = [math.tanh(sum(float(network.context[k][ids[i + o]][j]) for k, o in enumerate(fluency.AROUND))) for j in range(fluency.HIDDEN)] + [1.0]
+        total = 0.0
+        for table, digit in ((network.first, ids[i] // fluency.BASE), (network.second[ids[i] // fluency.BASE], ids[i] % fluency.BASE)):
+            z = [sum(x * float(w) for x, w in zip(h, column)) for column in table.T]
+            total += z[digit] - math.log(sum(map(math.exp, z)))
+        return total
+
+    before = network.log_probabilities(ids, at)
+    assert before.tolist() == pytest.approx([plain(i) for i in at], abs=1e-4)
+    memory = fluency.Network.of(network.flat() * 0 + 1e-4)
+    for _ in range(30):
+        network.learn(ids, at, memory, 0.1)
+    assert network.log_probabilities(ids, at).sum() > before.sum() + 50
+
+
+def test_rare_words_with_equal_endings_differ(spark):
+    # "sing" is commoner than the made-up "xxqzing"; neither has an entry of its own.
+    filler = " ".join(f"w{i} w{i}x" for i in range(450))
+    texts = [filler] * 12 + ["a sing b"] * 8 + ["a xxqzing b", "a sing b", "", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n long")
+    got = {r.doc_id: r for r in fluency.score_documents(docs).collect()}
+    assert len(got) == len(texts)
+    assert got[21].log_likelihood - got[20].log_likelihood == pytest.approx(math.log(9), abs=1e-4)
+    assert [(got[i].log_likelihood, got[i].n_words, got[i].per_word) for i in (22, 23)] == [(0.0, 0, None)] * 2
+    assert fluency.score_documents(docs.limit(0)).count() == 0
