@@ -167,14 +167,16 @@ def join_components(nodes: DataFrame, runs: DataFrame, components: DataFrame, si
     """``components`` (``node``, ``component``) after all pairs of texts that agree under a seed and lie
     in different components are compared. ``nodes`` has the sketches ``s`` of each ``node``.
 
-    Sets within one component need nothing more. In the others, components that fill a block are
-    split into blocks of their own, which are not paired with each other."""
+    Sets within one component need nothing more, nor do sets with the same texts as one of an earlier
+    seed, which compares all their pairs. In the others, components that fill a block are split into
+    blocks of their own, which are not paired with each other."""
     members = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.posexplode("s").alias("seed", "x"))
     members = members.select("node", "component", "seed", F.xxhash64("x", "seed").alias("key"))
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("seed").alias("seed"), F.bit_xor(F.xxhash64("node")).alias("texts"))
     # Both texts of a set of two have been compared.
-    sets = sizes.groupBy("key").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts"), F.sum(F.when(F.col("n") < BLOCK, F.col("n"))).alias("small"))
-    sets = sets.where("all > 2 AND parts > 1").select("key", "small")
+    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n"))).alias("small")
+    sets = sizes.groupBy("key").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("parts"), small, F.min("seed").alias("seed"), F.bit_xor("texts").alias("texts"))
+    sets = sets.where("all > 2 AND parts > 1").groupBy("texts", "all").agg(F.min(F.struct("seed", "key", "small")).alias("s")).select("s.key", "s.small")
     large = F.col("n") >= BLOCK
     sizes = sizes.join(sets, "key").select("key", "component", F.when(large, F.col("component")).alias("whole"), F.ceil(F.when(large, F.col("n")).otherwise(F.col("small")) / BLOCK).alias("of"))
     dealt = F.pmod(F.xxhash64(F.when(F.col("whole").isNull(), F.col("component")).otherwise(F.col("node"))), F.col("of"))
