@@ -262,8 +262,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     network = train_network(texts, frequent)
     found = docs.select("doc_id", fluency(spark, network, frequent, F.col("text")).alias("r")).select("doc_id", "r.*")
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "entry-scores")
-    words = found.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    within = words.join(shares_of_entries(counts, frequent), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("share")).alias("within"))
+    words = found.select("row", F.explode("others").alias("word"))
+    within = words.join(shares_of_entries(counts, frequent), "word").groupBy("row").agg(F.sum("share").alias("within"))
     total = F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))
     scored = found.drop("others").join(within, "row", "left").select("doc_id", total.alias("log_likelihood"), "n_words")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
