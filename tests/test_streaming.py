@@ -100,3 +100,19 @@ def test_hourly_job_is_independent_of_how_messages_arrive(spark, data_root, scra
     assert 0 < first <= silver.count() == whole.count()
     assert silver.exceptAll(whole).count() == 0 and whole.exceptAll(silver).count() == 0
     assert store.read(spark, "monitor_logs").count() == 3
+
+
+def test_replay_reads_a_period_from_many_files(spark, data_root, scratch):
+    """No task reads or writes a whole period, and an hour is never split between batches."""
+    from tidewatch.plans import ingest
+    from tidewatch.streaming import hourly
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/event_messages.parquet")
+    messages.repartition(3, "kafka_offset").write.parquet(f"{scratch}/event_messages.parquet")
+    store = ingest.run_hourly_dedup_stream(spark, scratch, replay_period_hours=240)
+    arrived = spark.read.option("recursiveFileLookup", "true").schema(EVENT_MESSAGES).parquet(store.path(hourly.ARRIVED))
+    files = arrived.groupBy(F.regexp_extract(F.input_file_name(), "/([0-9]+)/[^/]+$", 1)).agg(F.count_distinct(F.input_file_name()).alias("n"))
+    assert {r["n"] for r in files.collect()} == {3}
+    assert arrived.count() == messages.count()
+    emitted, replay = hourly.emitted(spark, store), st.hourly_replay_dedup(ev.parse_events(messages))
+    assert emitted.count() == replay.count() and emitted.exceptAll(replay).count() == 0

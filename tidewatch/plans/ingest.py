@@ -162,15 +162,13 @@ def run_hourly_dedup_stream(spark: SparkSession, data_dir: str, replay_period_ho
     from tidewatch.streaming import hourly
 
     store = new_run_store(spark, "dedup-stream")
-    folder = store.path("replay")
-    hourly.stage_replay_files(inputs.event_messages(spark, data_dir), folder, replay_period_hours)
-    stream = st.read_message_stream(
-        spark, folder, options={"recursiveFileLookup": "true"}, max_files_per_trigger=1
-    )
-    query = hourly.run_dedup_stream(stream, store, store.path("_checkpoints/dedup"))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    for period in hourly.stage_replay_files(inputs.event_messages(spark, data_dir), store, replay_period_hours):
+        hourly.admit_period(spark, store, period)
+        stream = st.read_message_stream(spark, store.path(hourly.ARRIVED), options={"recursiveFileLookup": "true"})
+        query = hourly.run_dedup_stream(stream, store, store.path("_checkpoints/dedup"))
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return store
 
 

@@ -9,8 +9,9 @@ time seen, and the (event_id, timestamp) pairs already emitted whose time is not
 behind the watermark. Both are written per batch id, so a replayed batch reads the
 state of the batch before it and rewrites its own output: replays change nothing.
 
-The landed records can be replayed as such a stream with :func:`stage_replay_files`,
-which writes them as files in broker-time order for Spark's file source.
+The landed records can be replayed as such a stream: :func:`stage_replay_files` splits
+them by broker period, and :func:`admit_period` lets one period after the other into the
+folder that the stream reads.
 """
 
 from __future__ import annotations
@@ -27,21 +28,24 @@ from tidewatch.operators.events import cleanse_events, decode_events, latest_per
 from tidewatch.schemas import EVENT_FIELDS
 from tidewatch.sources.tables import TableStore
 
+STAGED, ARRIVED = "replay_staged", "replay"
 EMITTED = "dedup_emitted"
 PAIRS = "dedup_state_pairs"
 MARKS = "dedup_state_marks"
 
 
-def stage_replay_files(messages: DataFrame, folder: str, period_hours: int = 24) -> list[int]:
-    """Write landed records as one file per broker period, oldest first, so a file
-    stream with ``maxFilesPerTrigger=1`` consumes them in broker-time order. Returns
-    the periods written (one small collect of distinct period numbers)."""
+def stage_replay_files(messages: DataFrame, store: TableStore, period_hours: int = 24) -> list[int]:
+    """Split landed records by broker period, in one pass and with as many files a period as
+    the records have partitions. Returns the periods, oldest first (one small collect of
+    distinct period numbers)."""
     period = F.floor(F.unix_micros("kafka_ts") / F.lit(3_600_000_000 * period_hours)).cast("long")
-    keyed = messages.withColumn("_period", period)
-    periods = sorted(r["_period"] for r in keyed.select("_period").distinct().collect())
-    for p in periods:
-        keyed.where(F.col("_period") == p).drop("_period").coalesce(1).write.parquet(f"{folder}/p{p:08d}")
-    return periods
+    store.overwrite(messages.withColumn("period", period), STAGED, partition_by=["period"])
+    return sorted(r["period"] for r in store.read(messages.sparkSession, STAGED, evolving=False).select("period").distinct().collect())
+
+
+def admit_period(spark: SparkSession, store: TableStore, period: int) -> None:
+    """Move the staged files of a period into the folder that the stream reads."""
+    store.move(spark, f"{STAGED}/period={period}", f"{ARRIVED}/{period}")
 
 
 def _previous(spark: SparkSession, store: TableStore, name: str, batch_id: int) -> DataFrame | None:
@@ -65,10 +69,13 @@ def dedup_batch(store: TableStore, delay: dt.timedelta = dt.timedelta(minutes=5)
     last_mark: dict[int, object] = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = cleanse_events(decode_events(batch, keep=("kafka_ts",)), keep=("kafka_ts",)).select(
             utc_hour_index(F.col("kafka_ts")).alias("hour"), *EVENT_FIELDS
         )
+        emit(rows, batch_id)
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         if batch_id - 1 in last_mark:
             carried = last_mark[batch_id - 1]
         else:
