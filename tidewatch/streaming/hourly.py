@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,10 +70,14 @@ def dedup_batch(store: TableStore, delay: dt.timedelta = dt.timedelta(minutes=5)
     last_mark: dict[int, object] = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Kept while the batch is worked on, so that its messages are decoded once.
         rows = cleanse_events(decode_events(batch, keep=("kafka_ts",)), keep=("kafka_ts",)).select(
             utc_hour_index(F.col("kafka_ts")).alias("hour"), *EVENT_FIELDS
-        )
-        emit(rows, batch_id)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            emit(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     def emit(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
