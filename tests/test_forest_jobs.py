@@ -88,3 +88,10 @@ def test_tuning_counts(spark, data_root, scratch):
     # The flags of one pair of settings equal those of a forest fitted for it alone.
     alone = fo.fit_forest(events.select("event_id", "value", "timestamp_unix"), fo.ForestSettings(max_samples=256, contamination=0.05))
     assert alone.training_scores.where(F.col("raw_score") < alone.offset).count() == rows.flagged[(rows.max_samples == 256) & (rows.contamination == 0.05)].item()
+
+
+def test_stream_scoring_decodes_the_topic_once(spark, data_root, monkeypatch):
+    passes, decode = [], anomaly.ev.parse_events
+    monkeypatch.setattr(anomaly.ev, "parse_events", lambda *a, **k: passes.append(1) or decode(*a, **k))
+    assert anomaly.stream_score_events(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(passes) == 1

@@ -379,12 +379,14 @@ def stream_score_events(spark: SparkSession, data_dir: str, batch_bytes: int = 1
     from tidewatch.plans.ingest import parsed_messages
 
     store = new_run_store(spark, "stream-score")
-    features = materialize(feature_rows(spark, data_dir), "features")
+    # Decoding is the larger part of the work: the model and the stream share its result.
+    events = materialize(ev.cleanse_events(parsed_messages(spark, data_dir), keep=("kafka_ts",)), "cleansed")
+    features = materialize(ev.event_features(ev.latest_per_event(events)), "features")
     version = train_and_register(spark, features, store)
     forest = registry.load_forest(spark, store, MODEL_NAME, version)
     scorer = fo.ForestScorer(spark, forest.nodes, forest.sample_size, forest.settings.trees)
 
-    arriving = st.hourly_replay_dedup(parsed_messages(spark, data_dir))
+    arriving = st.hourly_dedup(events)
     store.overwrite(arriving, "arriving_versions")
     stream = (
         spark.readStream.schema(arriving.schema)

@@ -133,9 +133,12 @@ def hourly_replay_dedup(
     passes when its time is not below it. A pair is emitted from the first hour it
     passes in, keeping the largest value (NaN first, null last), then the largest type.
     """
-    rows = cleanse_events(parsed.select(F.col("kafka_ts"), *EVENT_FIELDS), keep=("kafka_ts",)).select(
-        utc_hour_index(F.col("kafka_ts")).alias("batch"), *EVENT_FIELDS
-    )
+    return hourly_dedup(cleanse_events(parsed.select(F.col("kafka_ts"), *EVENT_FIELDS), keep=("kafka_ts",)), delay)
+
+
+def hourly_dedup(events: DataFrame, delay: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """:func:`hourly_replay_dedup` of rows that are cleansed already. They are read twice."""
+    rows = events.select(utc_hour_index(F.col("kafka_ts")).alias("batch"), *EVENT_FIELDS)
     # One row per broker hour, so the running maximum runs on a small table whose size
     # grows with the time span, not the data volume, and is broadcast back.
     hours = rows.groupBy("batch").agg(F.max("timestamp").alias("max_ts"))
