@@ -80,3 +80,10 @@ def test_repeated_after_a_stop(spark, scratch, monkeypatch, stop_at):
     got = report(sync.sync_knowledge_folder(spark, f"{scratch}/after", store, md5_bucket_embedding, native=True))
     assert got == {("incident", "a.md"): ("changed", 1, 1), ("incident", "b.md"): ("added", 1, 1), ("playbook", "a.md"): ("removed", 0, 0), ("incident", "gone.MD"): ("removed", 0, 0)}
     assert [r[3] for r in chunks_of(store.read(spark, sync.CHUNKS))] == [r[3] for r in chunks_of(store.read(spark, sync.EMBEDDINGS))] == ["new text", "b"]
+
+
+def test_many_small_files_take_few_tasks(spark, scratch):
+    write(scratch, {f"kb/incidents/{i}.md": "text" for i in range(2400)})
+    docs = inputs.document_folder(spark, scratch)
+    assert docs.rdd.getNumPartitions() <= 8 * spark.sparkContext.defaultParallelism + 16
+    assert docs.count() == 2400
