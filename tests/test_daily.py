@@ -101,3 +101,16 @@ def test_no_arrivals(spark, three_days, scratch):
     for name in ("event_messages", "model_replies"):
         spark.read.parquet(f"{three_days}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert daily.run_daily_operations(spark, scratch).count() == 0
+
+
+def test_waiting_days_are_landed_in_one_pass(spark, three_days, scratch, monkeypatch):
+    store, passes, decode = TableStore(scratch), [], daily.ev.parse_events
+    monkeypatch.setattr(daily.ev, "parse_events", lambda *a, **k: passes.append(1) or decode(*a, **k))
+    midnights = [dt.datetime(2026, 11, day, tzinfo=UTC) for day in (15, 16, 17)]
+    backlog = daily.Backlog(midnights[-1])
+    for since, as_of in zip([None, *midnights], midnights):
+        daily.DailyRun(spark, three_days, store, since, as_of, backlog=backlog).land()
+    assert len(passes) == 1
+    landed = {r["run"]: r["count"] for r in store.read(spark, "bronze_events").groupBy(F.col("run").cast("string").alias("run")).count().collect()}
+    arrived = spark.read.parquet(f"{three_days}/event_messages.parquet").groupBy(F.date_add(F.to_date("kafka_ts"), 1).cast("string").alias("run")).count()
+    assert landed == {r["run"]: r["count"] for r in arrived.collect()} and len(landed) == 3
