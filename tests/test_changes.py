@@ -78,3 +78,15 @@ def test_changes_equal_an_hourly_replay_and_survive_stops(spark, data_root, scra
 def test_no_messages(spark, data_root, scratch):
     spark.read.parquet(f"{data_root}/sf0.001/event_messages.parquet").limit(0).write.parquet(f"{scratch}/event_messages.parquet")
     assert changes.publish_silver_changes(spark, scratch).columns == changes.CHANGE_COLUMNS
+
+
+def test_waiting_merges_share_one_decoding(spark, data_root, scratch, monkeypatch):
+    passes, decode = [], changes.ev.parse_events
+    monkeypatch.setattr(changes.ev, "parse_events", lambda *a, **k: passes.append(1) or decode(*a, **k))
+    edges = [None, *[dt.datetime(2026, 11, 10, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h) for h in (5, 31, 80)]]
+    backlog = changes.Backlog(spark, f"{data_root}/sf0.001", TableStore(scratch), edges[-1])
+    counts = [backlog.events(since, until).count() for since, until in zip(edges, edges[1:])]
+    assert len(passes) == 1
+    parsed = decode(spark.read.parquet(f"{data_root}/sf0.001/event_messages.parquet"), keep=("kafka_ts",))
+    whole = changes.ev.cleanse_events(parsed, keep=("kafka_ts",))
+    assert counts == [changes.between(whole, since, until).count() for since, until in zip(edges, edges[1:])]

@@ -8,10 +8,12 @@ inside it, so a backlog gives the same rows as hourly merges would.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.parsing import utc_date
 from tidewatch.operators import events as ev
 from tidewatch.plans.daily import stored
 from tidewatch.session import new_run_store
@@ -50,11 +52,41 @@ def hourly_changes(events: DataFrame, silver: DataFrame | None) -> DataFrame:
     )
 
 
+class Backlog:
+    """Messages that several merges wait for, the last of them at ``until``. They are decoded and
+    cleansed in one pass for the first merge and stored by day, where the others find theirs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore, until: dt.datetime):
+        self.spark, self.data_dir, self.store, self.until = spark, data_dir, store, until
+        self.table: str | None = None
+
+    def _cleansed(self, since: dt.datetime | None) -> DataFrame:
+        new = between(inputs.event_messages(self.spark, self.data_dir), since, self.until)
+        return ev.cleanse_events(ev.parse_events(new, keep=("kafka_ts",)), keep=("kafka_ts",))
+
+    def events(self, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
+        """Cleansed events of ``[since, until)``. Merges ask in order."""
+        if self.table is None and until >= self.until:
+            return self._cleansed(since)  # nobody else waits
+        if self.table is None:
+            table = f"waiting_events/{uuid.uuid4().hex[:12]}"
+            self.store.overwrite(self._cleansed(since).withColumn("day", utc_date(F.col("kafka_ts"))), table, ["day"])
+            self.table = table
+        rows = between(self.store.read(self.spark, self.table, evolving=False), since, until).where(F.col("day") <= F.lit(until.date()))
+        return (rows if since is None else rows.where(F.col("day") >= F.lit(since.date()))).drop("day")
+
+
+def between(rows: DataFrame, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """Rows whose ``kafka_ts`` is in ``[since, until)``."""
+    rows = rows.where(F.col("kafka_ts") < F.lit(until))
+    return rows if since is None else rows.where(F.col("kafka_ts") >= F.lit(since))
+
+
 class Merge:
     """One merge of the messages of ``[since, until)``; ``since`` is None for the first."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore, since: dt.datetime | None, until: dt.datetime):
-        self.spark, self.data_dir, self.store, self.since, self.until = spark, data_dir, store, since, until
+    def __init__(self, spark: SparkSession, backlog: Backlog, store: TableStore, since: dt.datetime | None, until: dt.datetime):
+        self.spark, self.backlog, self.store, self.since, self.until = spark, backlog, store, since, until
         self.name = until.strftime(NAME)
 
     def silver(self) -> DataFrame | None:
@@ -63,10 +95,7 @@ class Merge:
 
     def publish(self) -> None:
         """Write this merge's changes, as a partition of its own."""
-        new = inputs.event_messages(self.spark, self.data_dir).where(F.col("kafka_ts") < F.lit(self.until))
-        if self.since is not None:
-            new = new.where(F.col("kafka_ts") >= F.lit(self.since))
-        events = ev.cleanse_events(ev.parse_events(new, keep=("kafka_ts",)), keep=("kafka_ts",)).withColumn("run_hour", F.date_trunc("hour", "kafka_ts"))
+        events = self.backlog.events(self.since, self.until).withColumn("run_hour", F.date_trunc("hour", "kafka_ts"))
         silver = self.silver()
         changes = hourly_changes(events, None if silver is None else silver.where("event_id IS NOT NULL"))
         changes = changes.withColumns({"first_run": F.coalesce("first_run", F.lit(self.name)), "run": F.lit(self.name)})
@@ -97,14 +126,17 @@ class Merge:
     STEPS = ("publish", "stage", "replace")
 
 
-def merge_until(spark: SparkSession, data_dir: str, store: TableStore, until: dt.datetime, journal: RunJournal | None = None) -> None:
+def merge_until(spark: SparkSession, data_dir: str, store: TableStore, until: dt.datetime, journal: RunJournal | None = None,
+                backlog: Backlog | None = None) -> None:
     """Merge all messages before the full hour ``until`` that no finished merge has taken. A merge
-    that failed continues at the step it had reached, if it is started with the same hour."""
+    that failed continues at the step it had reached, if it is started with the same hour. Merges of one
+    ``backlog`` are started in order."""
     journal = journal or RunJournal(spark, store.path("_merges"))
     done = journal.finished_runs()
     if done and done[-1] >= until.strftime(NAME):
         return
-    merge = Merge(spark, data_dir, store, dt.datetime.strptime(done[-1], NAME).replace(tzinfo=UTC) if done else None, until)
+    backlog = backlog or Backlog(spark, data_dir, store, until)
+    merge = Merge(spark, backlog, store, dt.datetime.strptime(done[-1], NAME).replace(tzinfo=UTC) if done else None, until)
     for step in merge.STEPS:
         journal.step(merge.name, step, getattr(merge, step))
     journal.mark(merge.name, FINISHED)
@@ -124,6 +156,7 @@ def publish_silver_changes(spark: SparkSession, data_dir: str, store: TableStore
         return spark.createDataFrame([], "run_hour timestamp, event_id string, change string, event_type string, timestamp timestamp, value double, "
                                          "previous_event_type string, previous_timestamp timestamp, previous_value double")
     first, last = span[0] // 3600, span[1] // 3600 + 1
+    backlog = Backlog(spark, data_dir, store, dt.datetime.fromtimestamp(last * 3600, UTC))
     for hour in range(min(first + hours, last), last + hours, hours):
-        merge_until(spark, data_dir, store, dt.datetime.fromtimestamp(min(hour, last) * 3600, UTC), journal)
+        merge_until(spark, data_dir, store, dt.datetime.fromtimestamp(min(hour, last) * 3600, UTC), journal, backlog)
     return store.read(spark, "silver_changes", evolving=False).select(*CHANGE_COLUMNS)

@@ -18,7 +18,7 @@ from tidewatch.operators import enrichment as en
 from tidewatch.operators import events as ev
 from tidewatch.operators import replies as rp
 from tidewatch.operators import scoring
-from tidewatch.plans.changes import NAME, merge_until
+from tidewatch.plans.changes import NAME, Backlog, merge_until
 from tidewatch.plans.daily import stored
 from tidewatch.plans.enrich import ENRICHED_COLUMNS
 from tidewatch.session import materialize
@@ -88,10 +88,11 @@ class ExplanationRun:
 def explain_until(
     spark: SparkSession, data_dir: str, store: TableStore, as_of: dt.datetime,
     score: Callable[[DataFrame], DataFrame], complete: Callable[[DataFrame], DataFrame], model: str, journal: RunJournal | None = None,
+    backlog: Backlog | None = None,
 ) -> None:
     """Merge the messages before the full hour ``as_of`` into Silver and explain what is new. A
     finished run is not repeated; a failed one continues at the step it had reached."""
-    merge_until(spark, data_dir, store, as_of)
+    merge_until(spark, data_dir, store, as_of, backlog=backlog)
     journal = journal or RunJournal(spark, store.path("_explanations"))
     done = journal.finished_runs()
     if done and done[-1] >= as_of.strftime(NAME):
@@ -119,7 +120,8 @@ def explain_new_anomalies(
 ) -> DataFrame:
     """One run at the midnight after each day with messages; returns the prompt history."""
     days = inputs.event_messages(spark, data_dir).select(utc_date(F.col("kafka_ts")).alias("day")).where("day IS NOT NULL").distinct()
-    for day in sorted(r["day"] for r in days.collect()):
-        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), UTC)
-        explain_until(spark, data_dir, store, as_of, score, complete, model, journal)
+    runs = [dt.datetime.combine(r["day"] + dt.timedelta(days=1), dt.time(), UTC) for r in days.collect()]
+    backlog = Backlog(spark, data_dir, store, max(runs)) if runs else None
+    for as_of in sorted(runs):
+        explain_until(spark, data_dir, store, as_of, score, complete, model, journal, backlog)
     return prompt_history(spark, store)
